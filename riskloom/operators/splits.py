@@ -28,10 +28,11 @@ def largest_remainder(total: int, sizes: dict, order: list) -> dict:
     n = sum(sizes.values())
     if n == 0:
         return {s: 0 for s in sizes}
-    exact = {s: total * sizes[s] / n for s in sizes}
-    quota = {s: math.floor(exact[s]) for s in sizes}
+    # Integer arithmetic: floor and remainder of total * n_s / n, exactly.
+    quota = {s: (total * sizes[s]) // n for s in sizes}
+    remainder = {s: (total * sizes[s]) % n for s in sizes}
     left = total - sum(quota.values())
-    rank = sorted(sizes, key=lambda s: (-(exact[s] - quota[s]), order.index(s)))
+    rank = sorted(sizes, key=lambda s: (-remainder[s], order.index(s)))
     for s in rank[:left]:
         quota[s] += 1
     return quota

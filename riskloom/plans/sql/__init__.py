@@ -22,10 +22,7 @@ def _read(name: str) -> str:
 def reference_sql(job: str) -> str:
     """Full DuckDB statement for ``job``."""
     ctes = ",\n".join(f"{name} AS (\n{_read('_' + name).strip()}\n)" for name in SHARED)
-    body = _read(job).strip()
-    if body.startswith(","):
-        return f"WITH RECURSIVE {ctes}\n{body}"
-    return f"WITH RECURSIVE {ctes}\n{body}"
+    return f"WITH RECURSIVE {ctes}\n{_read(job).strip()}"
 
 
 def available() -> list[str]:
