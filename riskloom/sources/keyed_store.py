@@ -86,8 +86,11 @@ class KeyedStore:
                  if n.startswith("base=") and not n.endswith("_batches")]
         return [n for n in names if path_exists(self.spark, os.path.join(self.root, n, "_SUCCESS"))]
 
-    def read(self) -> DataFrame:
-        """The current table: the latest row per key over the base and later batches."""
+    def read(self, exclude: list[str] | None = None) -> DataFrame:
+        """The current table: the latest row per key over the base and later batches.
+
+        ``exclude`` leaves out batches (by id) that are not in the base.
+        """
         bases = self._bases()
         paths = []
         covered = set()
@@ -96,7 +99,8 @@ class KeyedStore:
             paths.append(os.path.join(self.root, base))
             covered = set(self.spark.read.parquet(os.path.join(self.root, base + "_batches"))
                           .toPandas()["batch"].astype(str))
-        paths += [self._batch_path(b) for b in self.committed() if b not in covered]
+        skip = covered | set(exclude or [])
+        paths += [self._batch_path(b) for b in self.committed() if b not in skip]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         frames = self.spark.read.schema(self.schema).parquet(*paths)
