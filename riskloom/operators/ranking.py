@@ -92,16 +92,17 @@ def value_edges(df: DataFrame, order_col: str, rows_per_bucket: int = ROWS_PER_B
                 max_buckets: int = MAX_VALUE_BUCKETS) -> list[float]:
     """Approximate quantile edges of ``order_col`` giving balanced buckets.
 
-    One aggregate job returns the row count and ``max_buckets - 1`` edges;
-    only as many are used as the row count needs.  The edges are a bounded
+    A count decides how many buckets the rows need; only then does one
+    aggregate job compute the edges.  The edges are a bounded
     list, so bringing them to the driver is cheap.
     """
-    fracs = [i / max_buckets for i in range(1, max_buckets)]
-    row = df.agg(F.count(F.lit(1)).alias("n"),
-                 F.percentile_approx(F.col(order_col).cast("double"), fracs, 10_000).alias("q")).first()
-    n = row["n"]
+    n = df.count()
     want = min(max_buckets, max(1, math.ceil(n / rows_per_bucket)))
-    if want <= 1 or not row["q"]:
+    if want <= 1:
+        return []
+    fracs = [i / max_buckets for i in range(1, max_buckets)]
+    row = df.agg(F.percentile_approx(F.col(order_col).cast("double"), fracs, 10_000).alias("q")).first()
+    if not row["q"]:
         return []
     step = max_buckets / want
     picked = {row["q"][int(round(step * i)) - 1] for i in range(1, want)}

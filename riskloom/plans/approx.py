@@ -18,7 +18,7 @@ ACCURACY = 100_000
 
 def approx_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram AUC of each model's hazard ratio over all resolved current applications."""
-    data = LoanData(spark, data_dir)
+    data = LoanData(spark, data_dir, cut=True)
     resolved = data.current.filter(~F.col("actual_outcome").eqNullSafe("ongoing")).select(
         "applicant_id", is_default(F.col("actual_outcome")).alias("label"))
     rows = data.scores.join(resolved, "applicant_id")
@@ -27,7 +27,7 @@ def approx_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_income_ratio_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of the raw income ratio per known outcome, with exact n."""
-    rows = profile.income_ratio_rows(LoanData(spark, data_dir).current)
+    rows = profile.income_ratio_rows(LoanData(spark, data_dir, cut=True).current)
     agg = rows.groupBy("actual_outcome").agg(
         F.count(F.lit(1)).alias("n"), F.percentile_approx("ratio", PERCENTILES, ACCURACY).alias("_q"))
     return agg.select("actual_outcome", "n", F.posexplode("_q").alias("_i", "value")).select(
@@ -37,7 +37,7 @@ def approx_income_ratio_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 
 def approx_matched_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched-volume threshold from an approximate percentile; achieved rate exact."""
-    data = LoanData(spark, data_dir)
+    data = LoanData(spark, data_dir, cut=True)
     rows = data.resolved_test_scored
     stats = rows.groupBy("model_id").agg(F.count(F.lit(1)).alias("n"),
                                          F.sum("rules_approved").cast("bigint").alias("rules_approved"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import is_default
 from riskloom.operators import decisions, features, splits, trees
+from riskloom.session import shared_dir
 from riskloom.sources import feed, models
 
 
@@ -22,7 +23,7 @@ class LoanData:
     """Lazily derived tables over one data folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str, persist: bool = False,
-                 current_path: str | None = None):
+                 current_path: str | None = None, cut: bool = False):
         """``current_path`` points at a current applications table written by
         ``load_applications``; jobs then skip re-deriving it from the feed.
         ``persist`` keeps reused frames in memory and on disk for the
@@ -32,6 +33,15 @@ class LoanData:
         self.data_dir = data_dir
         self._persist = persist
         self._current_path = current_path
+        self._cut = cut
+
+    def _checkpoint(self, df: DataFrame) -> DataFrame:
+        """With ``cut``, write ``df`` to the shared checkpoint folder and read it
+        from there: later actions reuse it and its lineage ends here."""
+        if not self._cut:
+            return df
+        shared_dir(self.spark)
+        return df.checkpoint()
 
     def _keep(self, df: DataFrame) -> DataFrame:
         return df.persist(StorageLevel.MEMORY_AND_DISK) if self._persist else df
@@ -44,7 +54,7 @@ class LoanData:
     def current(self) -> DataFrame:
         if self._current_path:
             return self.spark.read.parquet(self._current_path)
-        return self._keep(feed.current_applications(self.raw_feed))
+        return self._checkpoint(self._keep(feed.current_applications(self.raw_feed)))
 
     @cached_property
     def features(self) -> DataFrame:
@@ -57,7 +67,7 @@ class LoanData:
 
     @cached_property
     def split(self) -> DataFrame:
-        return self._keep(splits.canonical_split(self.current))
+        return self._checkpoint(self._keep(splits.canonical_split(self.current)))
 
     @cached_property
     def models(self) -> DataFrame:
@@ -74,7 +84,7 @@ class LoanData:
     @cached_property
     def scores(self) -> DataFrame:
         """Every frozen model's margin and hazard ratio for every current application."""
-        return trees.score(self.features, self.ensembles)
+        return self._checkpoint(trees.score(self.features, self.ensembles))
 
     def test_rows(self) -> DataFrame:
         return self.split.filter(F.col("split") == "test").select("applicant_id")

@@ -14,7 +14,7 @@ from riskloom.plans.context import LoanData
 
 def score_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Margin and hazard ratio of every current application under every frozen model."""
-    return LoanData(spark, data_dir).scores
+    return LoanData(spark, data_dir, cut=True).scores
 
 
 def matched_threshold_for(data: LoanData) -> DataFrame:
@@ -23,7 +23,7 @@ def matched_threshold_for(data: LoanData) -> DataFrame:
 
 def matched_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model, the hazard threshold approving the rules' share of resolved test rows."""
-    return matched_threshold_for(LoanData(spark, data_dir))
+    return matched_threshold_for(LoanData(spark, data_dir, cut=True))
 
 
 def decided_rows(data: LoanData) -> DataFrame:
@@ -41,7 +41,7 @@ def decided_rows(data: LoanData) -> DataFrame:
 
 def matched_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approve or deny each resolved test application per model, beside the rules."""
-    return decided_rows(LoanData(spark, data_dir)).select(
+    return decided_rows(LoanData(spark, data_dir, cut=True)).select(
         "model_id", "applicant_id", "employment_status", "state_code", "label", "hazard_ratio",
         "rules_approved", "model_approved", "rules_pred_default", "model_pred_default")
 
@@ -73,12 +73,12 @@ def evaluate_frozen_model_for(data: LoanData) -> DataFrame:
 
 def evaluate_frozen_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts, rates, AUC and approval rate of rules and model per frozen model."""
-    return evaluate_frozen_model_for(LoanData(spark, data_dir))
+    return evaluate_frozen_model_for(LoanData(spark, data_dir, cut=True))
 
 
 def model_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net defaults caught by each model versus the rules, and whether its AUC is higher."""
-    ev = evaluate_frozen_model_for(LoanData(spark, data_dir))
+    ev = evaluate_frozen_model_for(LoanData(spark, data_dir, cut=True))
     wide = ev.groupBy("model_id").agg(
         F.max(F.when(F.col("system") == "model", F.col("tp"))).alias("_mtp"),
         F.max(F.when(F.col("system") == "rules", F.col("tp"))).alias("_rtp"),
@@ -90,7 +90,7 @@ def model_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc_by_employment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact AUC of rule risk and of each model's hazard ratio per employment group."""
-    data = LoanData(spark, data_dir)
+    data = LoanData(spark, data_dir, cut=True)
     rows = data.resolved_test_scored.filter(F.col("employment_status").isNotNull())
     systems = F.array(
         F.struct(F.lit("rules").alias("system"), decisions.rules_risk(F.col("rule_based_score")).alias("risk")),
@@ -101,7 +101,7 @@ def roc_auc_by_employment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rules_cv_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule-score AUC on the resolved rows of each of five stratified folds."""
-    data = LoanData(spark, data_dir)
+    data = LoanData(spark, data_dir, cut=True)
     folds = splits.stratified_folds(data.current)
     rows = (data.current.filter(~F.col("actual_outcome").eqNullSafe("ongoing")
                                 & F.col("rule_based_score").isNotNull())
@@ -114,7 +114,7 @@ def rules_cv_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def concordance_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Harrell's C of each frozen model's hazard ratios on the test rows."""
-    data = LoanData(spark, data_dir)
+    data = LoanData(spark, data_dir, cut=True)
     rows = (data.scores.join(data.test_rows(), "applicant_id")
             .join(data.labels.select("applicant_id", "duration", "event"), "applicant_id"))
     return survival.concordance_index(rows)
@@ -122,7 +122,7 @@ def concordance_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cox_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cox loss, gradient and Hessian at each frozen model's margins over the train rows."""
-    data = LoanData(spark, data_dir)
+    data = LoanData(spark, data_dir, cut=True)
     rows = (data.scores.join(data.train_rows(), "applicant_id")
             .join(data.labels.select("applicant_id", "duration", "event"), "applicant_id"))
     return survival.cox_gradients(rows)
@@ -141,4 +141,4 @@ def riskiest_defaulter_for(data: LoanData) -> DataFrame:
 
 def riskiest_defaulter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The defaulted test applicant with the highest hazard ratio, per model."""
-    return riskiest_defaulter_for(LoanData(spark, data_dir))
+    return riskiest_defaulter_for(LoanData(spark, data_dir, cut=True))

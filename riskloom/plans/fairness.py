@@ -18,12 +18,12 @@ def fairness_audit_for(data: LoanData) -> DataFrame:
 
 def fairness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approval and error rates of rules and model per employment group."""
-    return fairness_audit_for(LoanData(spark, data_dir))
+    return fairness_audit_for(LoanData(spark, data_dir, cut=True))
 
 
 def parity_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approval-rate gaps between employment groups, beside their default-rate gap."""
-    table = fairness_audit_for(LoanData(spark, data_dir))
+    table = fairness_audit_for(LoanData(spark, data_dir, cut=True))
     return fairness.pair_gaps(table, "employment_status", {
         "rules_approval_gap": "rules_approval_rate", "model_approval_gap": "model_approval_rate",
         "default_rate_gap": "default_rate"})
@@ -31,7 +31,7 @@ def parity_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def equalized_odds_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """FPR and FNR differences between employment groups, per system."""
-    table = fairness_audit_for(LoanData(spark, data_dir))
+    table = fairness_audit_for(LoanData(spark, data_dir, cut=True))
     return fairness.pair_gaps(table, "employment_status", {
         "rules_fpr_gap": "rules_fpr", "rules_fnr_gap": "rules_fnr",
         "model_fpr_gap": "model_fpr", "model_fnr_gap": "model_fnr"})
@@ -39,18 +39,18 @@ def equalized_odds_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def excluded_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employment groups that the rules never approve."""
-    return fairness.excluded_groups(fairness_audit_for(LoanData(spark, data_dir)))
+    return fairness.excluded_groups(fairness_audit_for(LoanData(spark, data_dir, cut=True)))
 
 
 def fairness_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fairness table per region under each model's global threshold."""
-    table = fairness.fairness_table(decided_rows(LoanData(spark, data_dir)), "state_code")
+    table = fairness.fairness_table(decided_rows(LoanData(spark, data_dir, cut=True)), "state_code")
     return table.select("model_id", "state_code", *fairness.RATE_COLUMNS)
 
 
 def fairness_by_document_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fairness table for applicants with and without documented income."""
-    rows = decided_rows(LoanData(spark, data_dir)).withColumn(
+    rows = decided_rows(LoanData(spark, data_dir, cut=True)).withColumn(
         "document_status", document_status(F.col("documented_monthly_income")))
     table = fairness.fairness_table(rows, "document_status")
     return table.select("model_id", "document_status", *fairness.RATE_COLUMNS)

@@ -34,7 +34,7 @@ def stream_score_applications(spark: SparkSession, data_dir: str, root: str | No
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Every frozen model's score for each applicant's latest record, as records stream in."""
     root = root or run_dir(spark, "stream_scores")
-    ensembles = LoanData(spark, data_dir).ensembles
+    ensembles = LoanData(spark, data_dir, cut=True).ensembles
     return feed_streams.stream_scores(spark, table_path(data_dir, "loan_applications"), root, ensembles,
                                       max_files_per_trigger=max_files_per_trigger)
 
@@ -43,7 +43,7 @@ def stream_matched_decisions(spark: SparkSession, data_dir: str, root: str | Non
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Approve or deny streaming applications with each model's stored matched threshold."""
     root = root or run_dir(spark, "stream_decisions")
-    data = LoanData(spark, data_dir)
+    data = LoanData(spark, data_dir, cut=True)
     path = os.path.join(root, "thresholds")
     matched_threshold_for(data).select("model_id", "threshold").write.mode("overwrite").parquet(path)
     thresholds = spark.read.parquet(path)
