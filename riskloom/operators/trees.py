@@ -53,10 +53,41 @@ def collect_ensembles(models: DataFrame, nodes: DataFrame, max_nodes: int = MAX_
         per = trees[r["model_id"]].setdefault(r["tree_id"], {})
         per[r["node_id"]] = Node(r["feature"], r["threshold"], r["left_child"], r["right_child"],
                                  r["missing_child"], r["leaf_value"], r["cover"])
-    return [Ensemble(m, float(bases[m]), [trees[m][t] for t in sorted(trees[m])])
+    return [Ensemble(m, float(bases[m]), [sanitise(trees[m][t]) for t in sorted(trees[m])])
             for m in sorted(bases)]
 
 
+def sanitise(tree: dict[int, Node]) -> dict[int, Node]:
+    """Give incomplete node rows one meaning everywhere they are used.
+
+    A node without a feature is a leaf, and a NULL leaf value counts 0.  A
+    split with a NULL threshold sends every non-NULL value right (nothing is
+    below an unknown threshold).  A NULL or unknown child ends the path in a
+    zero leaf of zero cover.
+    """
+    dead = max(tree) + 1 if tree else 0
+    out: dict[int, Node] = {}
+    used_dead = False
+    for nid, n in tree.items():
+        if n.feature is None:
+            out[nid] = Node(None, None, None, None, None, float(n.leaf) if n.leaf is not None else 0.0, n.cover)
+            continue
+        kids = []
+        for c in (n.left, n.right, n.missing):
+            if c is None or c not in tree:
+                kids.append(dead)
+                used_dead = True
+            else:
+                kids.append(c)
+        thr = float(n.threshold) if n.threshold is not None else float("-inf")
+        out[nid] = Node(n.feature, thr, kids[0], kids[1], kids[2], None, n.cover)
+    if used_dead or 0 not in out:
+        out[dead] = Node(None, None, None, None, None, 0.0, 0.0)
+        if 0 not in out:
+            out[0] = out[dead]
+    return out
+
+
 def _goes_left(node: Node) -> Column:
     value = F.col(node.feature)
     below = value < F.lit(float(node.threshold))
@@ -204,7 +235,12 @@ def score(features: DataFrame, ensembles: list[Ensemble], keep: list[str] | None
     scored = parts[0]
     for p in parts[1:]:
         scored = scored.unionByName(p)
-    return scored.select("model_id", *keep, "margin", F.exp("margin").alias("hazard_ratio"))
+    # Rounded to 10 decimals so that equal leaf sums tie whatever the summation order.
+    margin = F.round("margin", MARGIN_DECIMALS)
+    return scored.select("model_id", *keep, margin.alias("margin"), F.exp(margin).alias("hazard_ratio"))
+
+
+MARGIN_DECIMALS = 10
 
 
 def predict_rows(ensemble: Ensemble, rows: list[dict]) -> list[float]:

@@ -12,7 +12,8 @@ from __future__ import annotations
 from importlib import resources
 
 # Shared common table expressions, in dependency order.
-SHARED = ["current", "feats", "labels", "split"]
+SHARED = ["current", "feats", "labels", "split", "feats_long", "walk", "scores", "resolved_test",
+          "scored_test", "thresholds", "decided"]
 
 
 def _read(name: str) -> str:
