@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskloom.session import ship_library_with_tasks
+
 MAX_NODES = 2_000_000
 
 
@@ -231,6 +233,7 @@ def score(features: DataFrame, ensembles: list[Ensemble], keep: list[str] | None
                     out["margin"] = margins(arr, x)
                     yield out
 
+        ship_library_with_tasks()
         parts.append(features.select(*keep, *feature_names).mapInPandas(run, out_schema))
     scored = parts[0]
     for p in parts[1:]:

@@ -65,3 +65,22 @@ def run_dir(spark: SparkSession, name: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Path of a named parquet table inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def ship_library_with_tasks() -> None:
+    """Let Python tasks run this library's functions without it being installed.
+
+    Functions handed to ``mapInPandas`` refer to helpers and classes of this
+    package.  By default they are pickled by reference, so every executor
+    would have to import the package from its own path.  Registering the
+    package with PySpark's cloudpickle sends their code with the task
+    instead, so jobs run whether or not the package was installed on the
+    cluster or shipped with ``--py-files``.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    package = sys.modules[__name__.split(".")[0]]
+    if not cloudpickle.list_registry_pickle_by_value() >= {package.__name__}:
+        cloudpickle.register_pickle_by_value(package)
