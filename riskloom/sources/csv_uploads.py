@@ -62,7 +62,12 @@ def parse_uploads(lines: DataFrame) -> DataFrame:
                .select("file_name", F.transform(_split_fields(F.col("line")), F.trim).alias("_header")))
     data = clean.filter((F.col("line_no") > 1) & (F.col("line") != ""))
     # One header row per file; the join is planned by size (broadcast when small).
-    rows = data.join(headers, "file_name", "left").withColumn("_fields", _split_fields(F.col("line")))
+    joined = data.join(headers, "file_name", "left")
+    # The split is the costly step.  It is made by a one-row generator so that
+    # filters on later columns (accepted/rejected) stop above it: pushed through
+    # plain projections they would inline the split once per field reference.
+    fields = F.inline(F.array(F.struct(_split_fields(F.col("line")).alias("_fields"))))
+    rows = joined.select("file_name", "line_no", "line", "_header", fields)
     count_ok = F.size("_fields") == F.size("_header")
     raw_cols = []
     for name in UPLOAD_COLUMNS:

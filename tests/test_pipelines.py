@@ -89,6 +89,14 @@ def test_csv_parsing_rules(spark):
     assert bad[6] == "field_count" and bad[5] == "bad_bank_has_overdrafts" and bad[4] == "bad_loan_amount"
 
 
+def test_csv_split_runs_once_per_line_after_filters(spark):
+    lines = csv_uploads.read_lines(spark, data_dir("sf0.001"))
+    parsed = csv_uploads.parse_uploads(lines)
+    for part in (csv_uploads.accepted(parsed), csv_uploads.rejected(parsed)):
+        plan = part._jdf.queryExecution().optimizedPlan().toString()
+        # Once for the header lines and once for the data lines.
+        assert plan.count(csv_uploads._FIELD_SPLIT) == 2
+
 def test_export_round_trip_keeps_infinities(spark):
     out = tempfile.mkdtemp(prefix="riskloom-export-")
     back = prepare.export_survival_features(spark, data_dir("odd"), output=os.path.join(out, "csv"))
