@@ -208,10 +208,10 @@ def train(docs: DataFrame, vocabulary: str, per_language: int = SAMPLE_PER_LANGU
     return model
 
 
-def identify(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """``doc_id, lang_pred, score`` of every document, from its whole text alone.
+def label(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score``, found from each whole text alone.
 
-    ``lang_pred`` is `und` with score 0 where the text is null or has no
+    Existing columns of these names give way.  ``lang_pred`` is `und` with score 0 where the text is null or has no
     letter, or where the model knows no language.  ``score`` is the winner's
     share of the languages' mean probabilities per word.
     """
@@ -247,13 +247,15 @@ def identify(docs: DataFrame, model: PieceModel) -> DataFrame:
                 best[first:last] = np.where(n > 0, total.argmax(axis=1), len(languages) - 1)
                 share[first:last] = np.where(n > 0, 1 / np.exp(mean).sum(axis=1), 0)
         lettered = batch.column("lettered").to_numpy(zero_copy_only=False).astype(bool)
-        yield pa.record_batch({
-            "doc_id": batch.column("doc_id"),
+        yield pa.record_batch({c: batch.column(c) for c in kept} | {
             "lang_pred": pa.array(languages[np.where(lettered, best, len(languages) - 1)], pa.string()),
             "score": pa.array(np.where(lettered, share, 0.0))})
 
+    docs = docs.drop("lang_pred", "score", "lettered")
+    kept = docs.columns
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered")
-    return map_batches(docs.select("doc_id", "text", lettered), "doc_id long, lang_pred string, score double", make)
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
+    return map_batches(docs.select("*", lettered), f"{fields}, lang_pred string, score double", make)
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -269,4 +271,5 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document, learned from the three quarters that are not held out."""
     docs = read_table(spark, data_dir, "documents")
     model = train(docs.where(~is_held_out(F.col("doc_id"))), vocabulary_path())
-    return identify(docs, model).select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+    return label(docs.select("doc_id", "text"), model).select(
+        "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")

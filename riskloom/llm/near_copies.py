@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.components import connected_components
 from riskloom.llm.shingles import shingle_sets
+from riskloom.llm.tables import join_checked
 from riskloom.session import ship_library_with_tasks
 
 BLOCK = 1000
@@ -38,7 +39,7 @@ def linked_components(docs: DataFrame, signed: DataFrame, k: int) -> DataFrame:
     classes = signed.where("n_shingles > 0").groupBy("set_hash", "n_shingles").agg(
         F.min("doc_id").alias("head"), F.min_by("bands", "doc_id").alias("bands")).checkpoint()
     clusters = connected_components(_shared_bands(classes))
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(_dealt(clusters), "id")
+    texts = join_checked(docs.select(F.col("doc_id").alias("id"), "text"), _dealt(clusters).checkpoint(), "id")
     links = _compare(texts, k)
     merged = connected_components(links).withColumnRenamed("id", "head")
     roots = classes.select("set_hash", "n_shingles", "head").join(merged, "head", "left") \

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from riskloom.llm.tables import map_batches, read_table
 
 ROUNDS = 8
+#: For trials only: whoever knows the key can undo the pseudonyms.
+DEFAULT_KEY = "riskloom"
 FIRST_DAY = datetime.date(1900, 1, 1).toordinal()
 DAYS = datetime.date(2100, 1, 1).toordinal() - FIRST_DAY
 
@@ -204,7 +206,7 @@ def pseudonymise_texts(docs: DataFrame, key: str) -> DataFrame:
     return map_batches(docs, f"{fields}, n_replaced int", make)
 
 
-def pseudonymise_documents(spark: SparkSession, data_dir: str, key: str = "riskloom") -> DataFrame:
+def pseudonymise_documents(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY) -> DataFrame:
     """The ``documents`` table with personal data pseudonymised; pass a secret ``key`` for real use."""
     docs = pseudonymise_texts(read_table(spark, data_dir, "documents"), key)
     return docs.withColumn("n_chars", F.length("text").cast("long"))
