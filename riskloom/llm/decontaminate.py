@@ -47,6 +47,13 @@ def _simhash(shingles: str) -> Column:
         shiftleft(1L, b), 0L))""")
 
 
+def _with_shingles(df: DataFrame, words: Column, name: str) -> DataFrame:
+    """Add the shingles of ``words``.  The explode of one element keeps Spark from copying
+    their expression into every loop that reads them."""
+    return df.withColumn("words_in", words).select(
+        "*", F.explode_outer(F.array(_shingles("words_in"))).alias(name)).drop("words_in")
+
+
 def _blocks(fingerprint: str) -> Column:
     """The fingerprint's RADIUS + 1 blocks, each with its number."""
     edges = [round(i * 64 / (RADIUS + 1)) for i in range(RADIUS + 2)]
@@ -60,8 +67,8 @@ def _weight(shingles: str) -> Column:
 
 def _anchors(items: DataFrame) -> DataFrame:
     """``item_id, item, fingerprint, n_words, anchor, at``: the item's anchors and their word positions."""
-    items = items.select("item_id", words_of(F.col("text")).alias("words")).where("size(words) > 0") \
-        .withColumn("item", _shingles("words")).withColumn("fingerprint", _simhash("item")) \
+    items = items.select("item_id", words_of(F.col("text")).alias("words")).where("size(words) > 0")
+    items = _with_shingles(items, F.col("words"), "item").withColumn("fingerprint", _simhash("item")) \
         .withColumn("n_words", F.size("words")).withColumn("weight", _weight("item")) \
         .withColumn("length", F.least("n_words", F.lit(WORDS)))
     rows = items.select("*", F.posexplode("item").alias("rank", "shingle"))
@@ -108,8 +115,8 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     windows = reduce(DataFrame.union, [_windows(docs, near.where(
         (F.col("length") == length) & (F.expr(f"pmod(anchor, {of})") == part)).drop("length"), length)
         for length, part, of in passes]).checkpoint()
-    passages = windows.select("passage", "anchor").distinct() \
-        .withColumn("found", _shingles("split(passage, ' ')")).withColumn("print", _simhash("found"))
+    passages = _with_shingles(windows.select("passage", "anchor").distinct(), F.split("passage", " "), "found") \
+        .withColumn("print", _simhash("found"))
     blocks = passages.select("*", F.explode(_blocks("print")).alias("block"))
     known = anchors.select("item_id", "item", "fingerprint", "anchor").distinct() \
         .select("*", F.explode(_blocks("fingerprint")).alias("block"))
