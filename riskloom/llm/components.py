@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 def connected_components(links: DataFrame) -> DataFrame:
     """``(id, component)`` for every id in ``links`` (a, b): the smallest id that it can reach.
 
-    Each pass lets a component join its smallest neighbour and then contracts
-    the links, so at most half of the linked components are left after it.
+    Each pass lets a component join its smallest neighbour, contracts the trees
+    that this forms, and leaves at most half of the linked components.
     Links and labels stay distributed; each pass is checkpointed, which cuts
     the lineage and lets a lost executor's part be read again.  Nulls and
     links from an id to itself are allowed; the latter keep a lone id.
@@ -21,9 +21,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.where("a <> b")
     while not links.isEmpty():
         nearest = links.union(links.select("b", "a")).groupBy("a").agg(F.min("b").alias("b"))
-        parent = nearest.select(F.col("a").alias("child"), F.least("a", "b").alias("parent"))
-        up = parent.select(F.col("child").alias("parent"), F.col("parent").alias("grandparent"))
-        parent = parent.join(up, "parent").select("child", F.col("grandparent").alias("parent")).checkpoint()
+        parent = nearest.select(F.col("a").alias("child"), F.least("a", "b").alias("parent")).checkpoint()
+        moving = True
+        while moving:  # follow parents to the root; the distance halves each time
+            up = parent.select(F.col("child").alias("parent"), F.col("parent").alias("root"))
+            parent = parent.join(up, "parent").select(
+                "child", F.col("root").alias("parent"), (F.col("root") != F.col("parent")).alias("moved")).checkpoint()
+            moving = not parent.where("moved").isEmpty()
+            parent = parent.drop("moved")
         labels = labels.join(parent, F.col("component") == F.col("child"), "left") \
             .select("id", F.coalesce("parent", "component").alias("component")).checkpoint()
         left = parent.select(F.col("child").alias("a"), F.col("parent").alias("left"))

@@ -28,7 +28,7 @@ from riskloom.llm.tables import map_batches, read_table
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 WIDTH = 32
 LONGEST = 10
-SAMPLE_PER_LANGUAGE = 1500
+SAMPLE_PER_LANGUAGE = 800
 ROUNDS = 3
 CACHED_WORDS = 1_000_000
 UNDETERMINED = "und"
@@ -85,7 +85,7 @@ class PieceModel:
         """Log probability per word and language."""
         out = np.empty((len(words), len(self.languages)))
         order = np.argsort(lengths, kind="stable")
-        for part in np.array_split(order, max(1, len(order) // 2000)):
+        for part in np.array_split(order, max(1, len(order) // 1000)):
             if len(part):
                 width = int(lengths[part].max())
                 reach = self.forward(self.lattice(words[part, :width]))
@@ -96,7 +96,7 @@ class PieceModel:
         """How often each piece occurs in the words, weighted over all segmentations; ``counts`` per word and language."""
         total = np.zeros_like(self.chances)
         order = np.argsort(lengths, kind="stable")
-        for part in np.array_split(order, max(1, len(order) // 2000)):
+        for part in np.array_split(order, max(1, len(order) // 1000)):
             if not len(part):
                 continue
             width = int(lengths[part].max())
