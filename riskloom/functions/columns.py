@@ -13,6 +13,11 @@ def nan_to_null(c: Column) -> Column:
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
 
 
+def utc_date(c: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))
+
+
 def _trim_lower(c: Column) -> Column:
     return F.lower(F.regexp_replace(c, _WS, ""))
 

@@ -8,7 +8,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import document_status, is_default
+from riskloom.functions.columns import document_status, is_default, utc_date
 from riskloom.operators.features import income_ratio
 from riskloom.operators.ranking import exact_quantiles
 from riskloom.schema import RULE_BANDS
@@ -55,7 +55,7 @@ def employment_levels(current: DataFrame) -> DataFrame:
 
 def default_rate_by_state_month(current: DataFrame) -> DataFrame:
     rows = current.filter(F.col("state_code").isNotNull()).withColumn(
-        "month", F.trunc(F.to_date(F.col("applied_at")), "month"))
+        "month", F.trunc(utc_date(F.col("applied_at")), "month"))
     agg = rows.groupBy("state_code", "month").agg(
         *_rate_aggs(), F.count_if(F.col("actual_outcome") == "ongoing").alias("ongoing"))
     return _with_pct(agg, ["state_code", "month"], ["ongoing"])

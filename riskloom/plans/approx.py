@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import is_default
+from riskloom.functions.columns import is_default, utc_date
 from riskloom.operators import approx, profile
 from riskloom.plans.context import LoanData
 from riskloom.sources import feed
@@ -43,14 +43,16 @@ def approx_matched_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
                                          F.sum("rules_approved").cast("bigint").alias("rules_approved"))
     stats = stats.withColumn("target_rate", F.col("rules_approved") / F.col("n").cast("double"))
     # The target rates are one number per model; percentile_approx needs them as literals.
-    targets = sorted({r["target_rate"] for r in stats.select("target_rate").collect()})
+    # Half a row below the target keeps rounding from picking the next higher value.
+    stats = stats.withColumn("_at", F.greatest((F.col("rules_approved") - 0.5) / F.col("n"), F.lit(0.0)))
+    targets = sorted({r["_at"] for r in stats.select("_at").collect()})
     if not targets:
         return stats.select("model_id", "n", "rules_approved", "target_rate",
                             F.lit(None).cast("double").alias("threshold"),
                             F.lit(None).cast("double").alias("achieved_rate"))
     q = rows.groupBy("model_id").agg(F.percentile_approx("hazard_ratio", targets, ACCURACY).alias("_q"))
     pick = F.element_at(F.col("_q"), F.array_position(F.array(*[F.lit(t) for t in targets]),
-                                                      F.col("target_rate")).cast("int"))
+                                                      F.col("_at")).cast("int"))
     thr = stats.join(q, "model_id").select("model_id", "n", "rules_approved", "target_rate",
                                            pick.alias("threshold"))
     achieved = rows.join(F.broadcast(thr.select("model_id", "threshold")), "model_id").groupBy("model_id").agg(
@@ -63,6 +65,6 @@ def approx_matched_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog++ distinct applicants per normalised region and month over the raw feed."""
     raw = feed.normalise(feed.feed_from_dir(spark, data_dir))
-    return raw.groupBy("state_code", F.trunc(F.to_date("applied_at"), "month").alias("month")).agg(
+    return raw.groupBy("state_code", F.trunc(utc_date(F.col("applied_at")), "month").alias("month")).agg(
         F.count(F.lit(1)).alias("records"),
         F.approx_count_distinct("applicant_id", rsd=0.005).alias("distinct_applicants"))

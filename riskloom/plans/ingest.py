@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import utc_date
 from riskloom.operators import quality, trees
 from riskloom.operators.features import with_features
 from riskloom.plans.context import LoanData
@@ -23,7 +24,7 @@ def validate_applications(spark: SparkSession, data_dir: str, quarantine: str |
     repeats = quality.exact_repeats(raw)
     quarantine = quarantine or run_dir(spark, "feed_quarantine")
     bad = flagged.select("*", F.explode("rules").alias("rule")).drop("rules")
-    rep = repeats.drop("copies").withColumn("rule", F.lit("exact_repeat"))
+    rep = repeats.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies").withColumn("rule", F.lit("exact_repeat"))
     bad.unionByName(rep).write.mode("overwrite").partitionBy("rule").parquet(quarantine)
     return quality.rule_counts(flagged, repeats, spark)
 
@@ -62,27 +63,23 @@ def upsert_applications(spark: SparkSession, data_dir: str, store_root: str | No
     """Merge the feed day by day (UTC received date) into a stored current table.
 
     Each day's records are normalised and merged by applicant_id, where the
-    later received_at wins.  Days are applied in date order and committed in
-    groups of one calendar month (one write job per group, named by its
-    first and last day), so a stopped run resumes from the first day not yet
-    committed and a re-applied day changes nothing.  The day list is one row
-    per calendar day, a bounded set.
+    later received_at wins.  A batch is one date; its name holds the number of
+    records received for it, so a stopped run resumes with the dates not yet
+    applied, and a date that has grown since is merged again, which changes
+    nothing else.  The list of dates has one row per calendar day.
     """
     store_root = store_root or run_dir(spark, "current_store")
     store = KeyedStore(spark, store_root, ["applicant_id"], "received_at", FEED_SCHEMA)
-    raw = feed.normalise(feed.feed_from_dir(spark, data_dir)).withColumn(
-        "_day", F.date_format(F.col("received_at"), "yyyy-MM-dd"))
-    days = [r["_day"] for r in raw.select("_day").distinct().orderBy("_day").collect()]
-    done = store.covered_days()
-    pending = [d for d in days if d not in done]
-    groups: dict[str, list[str]] = {}
-    for day in pending:
-        groups.setdefault(day[:7], []).append(day)
-    for month in sorted(groups):
-        chosen = groups[month]
-        batch = raw.filter(F.col("_day").isin(chosen)).drop("_day")
-        store.merge(batch, f"{chosen[0]}_{chosen[-1]}")
-    store.compact()
+    raw = feed.feed_from_dir(spark, data_dir)
+    day = utc_date(F.col("received_at"))
+    sizes = {r["day"]: r["count"] for r in raw.groupBy(day.alias("day")).count().collect()}
+    done = set(store.committed())
+    pending = {d: f"{d}_{n}" for d, n in sizes.items() if f"{d}_{n}" not in done}
+    if pending:
+        names = spark.createDataFrame(list(pending.items()), "_day date, batch string")
+        recent = raw.filter(day >= F.lit(min(pending)))
+        store.merge_all(feed.normalise(recent).withColumn("_day", day).join(F.broadcast(names), "_day").drop("_day"))
+        store.compact()
     return store.read()
 
 

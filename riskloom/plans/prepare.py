@@ -22,6 +22,11 @@ def load_applications(spark: SparkSession, data_dir: str, output: str | None = N
     return spark.read.schema(current.schema).parquet(output)
 
 
+def load_applications_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Current applications from CSV files with a header."""
+    return feed.current_applications(feed.read_feed_csv(spark, path))
+
+
 def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 17 model features, in canonical order, per current application."""
     return LoanData(spark, data_dir).features

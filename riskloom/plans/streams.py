@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.plans.context import LoanData
 from riskloom.plans.evaluation import matched_threshold_for
 from riskloom.session import run_dir, table_path
+from riskloom.sources.keyed_store import path_exists
 from riskloom.streaming import feed_streams
 
 
@@ -45,7 +46,9 @@ def stream_matched_decisions(spark: SparkSession, data_dir: str, root: str | Non
     root = root or run_dir(spark, "stream_decisions")
     data = LoanData(spark, data_dir, cut=True)
     path = os.path.join(root, "thresholds")
-    matched_threshold_for(data).select("model_id", "threshold").write.mode("overwrite").parquet(path)
+    # A restarted stream keeps the thresholds of its first run.
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        matched_threshold_for(data).select("model_id", "threshold").write.mode("overwrite").parquet(path)
     thresholds = spark.read.parquet(path)
     out = feed_streams.stream_scores(spark, table_path(data_dir, "loan_applications"), root, data.ensembles,
                                      thresholds=thresholds, max_files_per_trigger=max_files_per_trigger)

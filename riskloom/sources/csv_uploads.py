@@ -1,8 +1,7 @@
 """Parsing raw CSV uploads, one row per physical line, by each file's header.
 
 Lines stay distributed throughout: a header table (one row per file) is
-joined to the data lines, fields are split with a quote-aware regular
-expression and typed with checked casts.  A line is rejected when its
+joined to the data lines, fields are split outside quotes and typed with checked casts.  A line is rejected when its
 field count differs from its header's or when a field fails its type.
 """
 
@@ -17,8 +16,8 @@ from riskloom.schema import (
 )
 from riskloom.session import table_path
 
-# A comma followed by an even number of double quotes lies outside quotes.
-_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Unicode noncharacters, which no text may hold, stand for field borders and quotes.
+_BORDER, _QUOTE = "\ufdd0", "\ufdd1"
 _INT = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
@@ -32,9 +31,17 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def _split_fields(line: Column) -> Column:
     """Fields of one line; a quoted field loses its quotes and '""' becomes '"'."""
     def unquote(f: Column) -> Column:
-        stripped = F.regexp_replace(F.regexp_replace(f, r'^"|"$', ""), '""', '"')
-        return F.when(f.rlike(r'^".*"$') & (F.length(f) >= 2), stripped).otherwise(f)
-    return F.transform(F.split(line, _FIELD_SPLIT, -1), unquote)
+        inner = F.substring(f, F.lit(2), F.length(f) - 2)
+        plain = F.replace(F.replace(inner, F.lit(2 * _QUOTE), F.lit('"')), F.lit(_QUOTE), F.lit('"'))
+        quoted = f.startswith(_QUOTE) & f.endswith(_QUOTE) & (F.length(f) >= 2)
+        return F.when(quoted, plain).otherwise(F.replace(f, F.lit(_QUOTE), F.lit('"')))
+
+    # Cut at its quotes, every second part of a line, counted from the end, lies
+    # outside them; only its commas end a field.
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    parts = F.transform(F.split(line, '"', -1), lambda part, i: F.when(
+        (quotes - i) % 2 == 0, F.replace(part, F.lit(","), F.lit(_BORDER))).otherwise(part))
+    return F.transform(F.split(F.array_join(parts, _QUOTE), _BORDER, -1), unquote)
 
 
 def _typed(raw: Column, name: str) -> tuple[Column, Column]:

@@ -28,6 +28,17 @@ def feed_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feed(spark, table_path(data_dir, "loan_applications"))
 
 
+def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The raw feed from CSV files with a header; columns are matched by name.
+
+    Empty fields are NULL.  Quoted fields may hold commas, doubled quotes, line
+    breaks and outer white space.  A missing path or column is an error.
+    """
+    text = spark.read.csv(path, header=True, inferSchema=False, multiLine=True, escape='"',
+                          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    return text.select(*[F.nullif(F.col(f.name), F.lit("")).cast(f.dataType).alias(f.name) for f in FEED_SCHEMA])
+
+
 def normalised_columns() -> list[Column]:
     """Projection that normalises one feed record, keeping the column order."""
     out = []
@@ -56,17 +67,16 @@ def latest_per_key(df: DataFrame, key: str | list[str] = "applicant_id",
                    order: str = "received_at") -> DataFrame:
     """Keep, per key, the row with the greatest ``order`` value.
 
-    Written as ``max(struct(order, ...))`` in a hash aggregate rather than a
-    ranking window: the aggregate combines map-side, so a key that holds a
-    large share of the rows is reduced inside each input partition before
-    the shuffle instead of landing whole in one task.  A later record
-    replaces the earlier one wholly, NULL fields included.
+    Each column is an aggregate of its own (``max_by``), so Spark drops those
+    that a job doesn't use and reads only the others from the files.  The
+    aggregate combines map-side: a key that holds a large share of the rows is
+    reduced inside each input partition before the shuffle.  A later record
+    replaces the earlier one wholly, NULL fields included.  ``order`` must not
+    be NULL, and rows of a key that tie on it must be copies.
     """
     keys = [key] if isinstance(key, str) else list(key)
     rest = [c for c in df.columns if c not in keys and c != order]
-    packed = F.max(F.struct(F.col(order).alias(order), *[F.col(c) for c in rest])).alias("_latest")
-    return (df.groupBy(*keys).agg(packed)
-            .select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in [order] + rest])
+    return (df.groupBy(*keys).agg(*[F.max_by(c, order).alias(c) for c in rest], F.max(order).alias(order))
             .select(*df.columns))
 
 

@@ -54,24 +54,20 @@ class KeyedStore:
     def is_committed(self, batch_id: str) -> bool:
         return path_exists(self.spark, os.path.join(self._batch_path(batch_id), "_SUCCESS"))
 
-    def covered_days(self) -> set[str]:
-        """Days covered by committed batches named ``<first day>_<last day>``.
+    def merge_all(self, rows: DataFrame) -> None:
+        """Apply many batches in one write; column ``batch`` names each row's batch.
 
-        Only days that had records are ever part of a batch, so a day inside a
-        committed range but without records needs no work either.
+        A batch counts once it is marked, after the write.  A stopped run may
+        leave files of unmarked batches; their rows are written again later, and
+        the latest record per key is the same with either copy.
         """
-        import datetime as dt
-        out: set[str] = set()
-        for b in self.committed():
-            first, _, last = b.partition("_")
-            try:
-                d0, d1 = dt.date.fromisoformat(first), dt.date.fromisoformat(last or first)
-            except ValueError:
-                continue
-            while d0 <= d1:
-                out.add(d0.isoformat())
-                d0 += dt.timedelta(days=1)
-        return out
+        reduced = latest_per_key(rows.select(*self.schema.fieldNames(), "batch"), [*self.keys, "batch"], self.order)
+        reduced = reduced.hint("rebalance", "batch").persist()
+        reduced.write.mode("append").partitionBy("batch").parquet(os.path.join(self.root, "batches"))
+        for row in reduced.select("batch").distinct().collect():
+            fs, mark = _fs(self.spark, os.path.join(self._batch_path(row["batch"]), "_SUCCESS"))
+            fs.create(mark).close()
+        reduced.unpersist()
 
     def merge(self, rows: DataFrame, batch_id: str) -> bool:
         """Apply one batch; returns False when it was already applied."""
