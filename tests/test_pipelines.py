@@ -95,7 +95,8 @@ def test_csv_split_runs_once_per_line_after_filters(spark):
     for part in (csv_uploads.accepted(parsed), csv_uploads.rejected(parsed)):
         plan = part._jdf.queryExecution().optimizedPlan().toString()
         # Once for the header lines and once for the data lines.
-        assert plan.count(csv_uploads._FIELD_SPLIT) == 2
+        assert plan.count(f"{csv_uploads._BORDER}, -1)") == 2
+
 
 def test_export_round_trip_keeps_infinities(spark):
     out = tempfile.mkdtemp(prefix="riskloom-export-")
