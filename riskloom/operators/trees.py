@@ -1,10 +1,8 @@
 """Tree ensembles: bringing a model to the driver and scoring rows with it.
 
 A model's node table is bounded by n_trees x 2^(max_depth + 1) rows, not by
-the data, so it is collected once (after a size check).  A small model is
-compiled into a Spark expression (each tree a nested ``CASE WHEN``, the
-margin their sum) that runs inside whole-stage code generation; a large one
-is traversed with NumPy over Arrow batches.  Scoring is narrow either way.
+the data, so it is collected once (after a size check) and sent with the
+tasks, which traverse it with NumPy over Arrow batches.  Scoring is narrow.
 """
 
 from __future__ import annotations
@@ -13,7 +11,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,10 +37,6 @@ class Ensemble:
     base_score: float
     trees: list[dict[int, Node]] = field(default_factory=list)
 
-    @property
-    def n_nodes(self) -> int:
-        return sum(len(t) for t in self.trees)
-
 
 def collect_ensembles(models: DataFrame, nodes: DataFrame, max_nodes: int = MAX_NODES) -> list[Ensemble]:
     """Bring the models' trees to the driver, refusing oversized ensembles."""
@@ -90,35 +84,6 @@ def sanitise(tree: dict[int, Node]) -> dict[int, Node]:
     return out
 
 
-def _goes_left(node: Node) -> Column:
-    value = F.col(node.feature)
-    below = value < F.lit(float(node.threshold))
-    if node.missing == node.left:
-        return F.coalesce(below, F.lit(True))
-    return F.coalesce(below, F.lit(False))
-
-
-def tree_expression(tree: dict[int, Node], node_id: int = 0) -> Column:
-    """One tree as nested CASE WHEN: NULL to the missing child, value < threshold left."""
-    node = tree[node_id]
-    if node.feature is None:
-        return F.lit(float(node.leaf))
-    left = tree_expression(tree, node.left)
-    right = tree_expression(tree, node.right)
-    if node.missing in (node.left, node.right):
-        return F.when(_goes_left(node), left).otherwise(right)
-    missing = tree_expression(tree, node.missing)
-    value = F.col(node.feature)
-    return F.when(value.isNull(), missing).when(value < float(node.threshold), left).otherwise(right)
-
-
-def margin_expression(ensemble: Ensemble) -> Column:
-    total = F.lit(ensemble.base_score)
-    for tree in ensemble.trees:
-        total = total + tree_expression(tree)
-    return total
-
-
 @dataclass
 class TreeArrays:
     """An ensemble as padded NumPy arrays (trees x nodes) for vectorised traversal."""
@@ -191,53 +156,32 @@ def _feature_matrix(pdf: pd.DataFrame, feature_names: list[str]) -> np.ndarray:
     return pdf[feature_names].astype("float64").to_numpy(na_value=np.nan)
 
 
-# Ensembles with more nodes than this are scored by NumPy in Arrow batches;
-# smaller ones become one JVM expression.
-EXPRESSION_NODE_LIMIT = 400
-
-
 def score(features: DataFrame, ensembles: list[Ensemble], keep: list[str] | None = None,
           feature_names: list[str] | None = None) -> DataFrame:
     """One row per (model, input row): ``model_id, keep..., margin, hazard_ratio``.
 
-    Small ensembles are compiled to nested CASE WHEN and evaluated in one
-    projection, unpivoted with ``inline``.  Large ensembles would exceed the
-    code generator's method size, so they are traversed level by level with
-    NumPy over Arrow batches in ``mapInPandas``; their arrays are bounded by
-    the model size and shipped with the task closure.  Either way the input
-    is read once per path, with no shuffle.
+    Trees are traversed level by level with NumPy over Arrow batches; their
+    arrays are bounded by the model size.  The input is read once, without a
+    shuffle, for all models.
     """
     from riskloom.schema import FEATURES
     keep = ["applicant_id"] if keep is None else keep
     feature_names = feature_names or FEATURES
-    small = [e for e in ensembles if e.n_nodes <= EXPRESSION_NODE_LIMIT]
-    large = [e for e in ensembles if e.n_nodes > EXPRESSION_NODE_LIMIT]
-    parts = []
-    if small:
-        per_model = F.array(*[F.struct(F.lit(e.model_id).cast("bigint").alias("model_id"),
-                                       margin_expression(e).cast("double").alias("margin"))
-                              for e in small])
-        parts.append(features.select(*keep, F.inline(per_model)).select("model_id", *keep, "margin"))
-    if large:
-        arrays = [to_arrays(e, feature_names) for e in large]
-        keep_fields = [features.schema[c] for c in keep]
-        out_schema = T.StructType([T.StructField("model_id", T.LongType())] + keep_fields
-                                  + [T.StructField("margin", T.DoubleType())])
-
-        def run(batches):
-            for pdf in batches:
-                x = _feature_matrix(pdf, feature_names)
-                for arr in arrays:
-                    out = pdf[keep].copy()
-                    out.insert(0, "model_id", arr.model_id)
-                    out["margin"] = margins(arr, x)
-                    yield out
-
-        ship_library_with_tasks()
-        parts.append(features.select(*keep, *feature_names).mapInPandas(run, out_schema))
-    scored = parts[0]
-    for p in parts[1:]:
-        scored = scored.unionByName(p)
+    arrays = [to_arrays(e, feature_names) for e in ensembles]
+    out_schema = T.StructType([T.StructField("model_id", T.LongType()), *[features.schema[c] for c in keep],
+                               T.StructField("margin", T.DoubleType())])
+
+    def run(batches):
+        for pdf in batches:
+            x = _feature_matrix(pdf, feature_names)
+            for arr in arrays:
+                out = pdf[keep].copy()
+                out.insert(0, "model_id", arr.model_id)
+                out["margin"] = margins(arr, x)
+                yield out
+
+    ship_library_with_tasks()
+    scored = features.select(*dict.fromkeys([*keep, *feature_names])).mapInPandas(run, out_schema)
     # Rounded to 10 decimals so that equal leaf sums tie whatever the summation order.
     margin = F.round("margin", MARGIN_DECIMALS)
     return scored.select("model_id", *keep, margin.alias("margin"), F.exp(margin).alias("hazard_ratio"))
@@ -247,7 +191,7 @@ MARGIN_DECIMALS = 10
 
 
 def predict_rows(ensemble: Ensemble, rows: list[dict]) -> list[float]:
-    """Plain-Python margins for a few rows, for checking the compiled expression."""
+    """Plain-Python margins for a few rows, for checking the scores."""
     out = []
     for row in rows:
         m = ensemble.base_score

@@ -87,21 +87,14 @@ def test_shap_adds_up_to_margin(spark):
         assert np.allclose(m.base_value + shap.attributions(m, x).sum(axis=1), margins, atol=1e-9)
 
 
-def test_compiled_and_numpy_scoring_agree(spark):
+def test_scores_match_walking_each_tree(spark):
     data = LoanData(spark, data_dir("sf0.001"))
     feats = data.features.limit(300)
-    py = {e.model_id: trees.predict_rows(e, [r.asDict() for r in feats.collect()]) for e in data.ensembles}
     rows = feats.collect()
-    saved = trees.EXPRESSION_NODE_LIMIT
-    for limit in (0, 10 ** 9):
-        trees.EXPRESSION_NODE_LIMIT = limit
-        try:
-            got = {(r["model_id"], r["applicant_id"]): r["margin"] for r in trees.score(feats, data.ensembles).collect()}
-        finally:
-            trees.EXPRESSION_NODE_LIMIT = saved
-        for e in data.ensembles:
-            for r, m in zip(rows, py[e.model_id]):
-                assert got[(e.model_id, r["applicant_id"])] == pytest.approx(m, abs=1e-9)
+    got = {(r["model_id"], r["applicant_id"]): r["margin"] for r in trees.score(feats, data.ensembles).collect()}
+    for e in data.ensembles:
+        for r, m in zip(rows, trees.predict_rows(e, [r.asDict() for r in rows])):
+            assert got[(e.model_id, r["applicant_id"])] == pytest.approx(m, abs=1e-9)
 
 
 def test_model_store_round_trip_scores(spark):
@@ -122,8 +115,8 @@ def test_model_store_round_trip_scores(spark):
 def test_boosting_learns_and_orders_risk(spark):
     data = LoanData(spark, data_dir("sf0.001"))
     table = survival_feature_table(data)
-    train = table.join(data.train_rows(), "applicant_id").withColumn("model_key", F.lit(0))
-    booster = CoxBooster(train, {0: BoostParams(max_depth=2, learning_rate=0.3, n_trees=3)})
+    train = table.join(data.train_rows(), "applicant_id")
+    booster = CoxBooster(train, [BoostParams(max_depth=2, learning_rate=0.3, n_trees=3)])
     ens = booster.fit()[0]
     assert len(ens.trees) == 3
     scored = trees.score(train, [ens]).join(train.select("applicant_id", "duration", "event"), "applicant_id")
@@ -132,3 +125,19 @@ def test_boosting_learns_and_orders_risk(spark):
     assert end < start
     assert scored.agg(F.min("hazard_ratio")).first()[0] > 0
     assert survival.concordance_index(scored).first()["c_index"] > 0.5
+
+
+def test_boosting_handles_empty_features_left_out_rows_and_no_rows(spark):
+    # Made-up loans: "a" tells defaulters apart, "b" is always NULL, "c" has NULLs and infinities.
+    rows = [(i, float(i % 2), None, [None, math.inf, -math.inf, 1.0][i % 4], 30.0 + i % 5 if i % 2 else 180.0,
+             i % 2, i % 3) for i in range(300)]
+    df = spark.createDataFrame(rows, "applicant_id long, a double, b double, c double, duration double, event int, "
+                                     "fold int")
+    params = BoostParams(max_depth=2, learning_rate=0.3, n_trees=2, colsample_bytree=1.0, subsample=1.0)
+    booster = CoxBooster(df, [params] * 3, ["a", "b", "c"], left_out="fold")
+    ensembles = booster.fit()
+    assert all(e.trees[0][0].feature == "a" for e in ensembles)
+    alone = CoxBooster(df.where("fold <> 1"), [params], ["a", "b", "c"]).fit()[0]
+    assert alone.trees[0][0].cover == pytest.approx(ensembles[1].trees[0][0].cover)
+    empty = CoxBooster(df.limit(0), [params], ["a", "b", "c"]).fit()[0]
+    assert [[n.leaf for n in t.values()] for t in empty.trees] == [[0.0], [0.0]]
