@@ -16,6 +16,7 @@ from riskloom.operators.boosting import BoostParams, CoxBooster
 from riskloom.operators.trees import Ensemble, Node
 from riskloom.plans.context import LoanData
 from riskloom.plans.prepare import survival_feature_table
+from riskloom.plans.training import train_cox_model
 from riskloom.sources import models
 from tests.conftest import data_dir
 
@@ -141,3 +142,14 @@ def test_boosting_handles_empty_features_left_out_rows_and_no_rows(spark):
     assert alone.trees[0][0].cover == pytest.approx(ensembles[1].trees[0][0].cover)
     empty = CoxBooster(df.limit(0), [params], ["a", "b", "c"]).fit()[0]
     assert [[n.leaf for n in t.values()] for t in empty.trees] == [[0.0], [0.0]]
+
+
+def test_trained_model_ranks_test_loans_as_well_as_the_rules(spark):
+    folder = data_dir("sf0.01")
+    data = LoanData(spark, folder)
+    scored = train_cox_model(spark, folder).withColumn("model_id", F.lit(1)).select("model_id", "applicant_id", "hazard_ratio")
+    rules = data.current.join(data.test_rows(), "applicant_id").select(
+        F.lit(2).alias("model_id"), "applicant_id", (1 - F.col("rule_based_score") / 100).alias("hazard_ratio"))
+    rows = scored.union(rules).join(data.labels.select("applicant_id", "duration", "event"), "applicant_id")
+    c = {r["model_id"]: r["c_index"] for r in survival.concordance_index(rows).collect()}
+    assert c[1] >= c[2] - 0.01
