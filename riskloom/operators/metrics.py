@@ -7,13 +7,12 @@ per-fold and per-model results in one aggregate.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import safe_rate
-from riskloom.operators.ranking import ordered_cumsum
+from riskloom.operators.ranking import ordered_cumsum, same_keys
+from riskloom.session import stored
 
 
 def confusion_aggs(label: Column, pred: Column, prefix: str = "") -> list[Column]:
@@ -46,27 +45,24 @@ def confusion_report(df: DataFrame, label: str, pred: str, by: list[str] | None
     return counts.select(*by, "tn", "fp", "fn", "tp", *[c.alias(n) for n, c in rates.items()])
 
 
-def roc_auc(df: DataFrame, label: str, risk: str, by: list[str] | None = None,
-            edges: list[float] | None = None) -> DataFrame:
+def roc_auc(df: DataFrame, label: str, risk: str, by: list[str] | None = None) -> DataFrame:
     """Exact ROC AUC per group: P(risk of a positive > risk of a negative), ties one half.
 
     Rows with a NULL risk are left out; a group without any other has counts 0.  Counts are first reduced to one row
     per distinct (group, risk); the negatives below each risk come from a
-    bucketed running sum, so no pair is ever formed.  Returns ``by, p, q,
+    distributed running sum, so no pair is ever formed.  Returns ``by, p, q,
     auc`` with a NULL auc when a class is absent.
     """
     by = by or []
-    counts = (df.groupBy(*by, risk)
-              .agg(F.sum(F.col(label).cast("long")).alias("_p"),
-                   F.sum((1 - F.col(label)).cast("long")).alias("_q")))
+    counts = stored(df.groupBy(*by, risk).agg(
+        F.sum(F.col(label).cast("long")).alias("_p"), F.sum((1 - F.col(label)).cast("long")).alias("_q")))
     groups = counts.select(*by).distinct() if by else None
-    cum = ordered_cumsum(counts.filter(F.col(risk).isNotNull()), by, risk, ["_q"], edges)
+    cum = ordered_cumsum(counts.filter(F.col(risk).isNotNull()), by, risk, ["_q"])
     num = F.sum(F.col("_p") * (F.col("_q_below") + F.col("_q") / 2.0))
     out = cum.groupBy(*by).agg(F.sum("_p").alias("p"), F.sum("_q").alias("q"), num.alias("_num"))
     if by:
         found = out.select(*[F.col(c).alias(f"_{c}") for c in by], "p", "q", "_num")
-        same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in by])
-        out = groups.join(found, same, "left").select(
+        out = groups.join(found, same_keys(by, [f"_{c}" for c in by]), "left").select(
             *by, F.coalesce("p", F.lit(0)).alias("p"), F.coalesce("q", F.lit(0)).alias("q"), "_num")
     auc = F.when((F.col("p") > 0) & (F.col("q") > 0),
                  F.col("_num") / (F.col("p").cast("double") * F.col("q")))

@@ -2,161 +2,113 @@
 
 A window partitioned by a low-cardinality key (a binary label, one model)
 runs in as many tasks as there are keys and sorts each key's rows in one
-task.  The helpers here split the order into buckets first:
-
-* hash orders (splits, folds) bucket by the top bits of the 32-bit keyed
-  hash, which is uniform, so buckets are balanced by construction;
-* value orders (risks, ratios) bucket by approximate quantile edges, which
-  only affect balance, never the exact result.
-
-Each bucket's total is computed by a partial aggregate, the small table of
-bucket totals gets its running offsets, and that table is broadcast back.
-Only then does a window run, inside each (group, bucket).
+task.  The helpers here spread the order over the cluster instead:
+
+* Positions and running totals range-partition the rows by the whole order,
+  so every partition is one stretch of it and of about equal size.  A small
+  table of the partitions' totals gives each stretch its offset, and windows
+  run inside a stretch only.
+* The smallest rows by a hash are found by narrowing down the last one taken:
+  first by the hash's upper half, then by its lower half, then by the tie
+  breaker.  Each step counts at most 65,536 values per stratum.
 """
 
 from __future__ import annotations
 
-import math
+from functools import reduce
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.hashing import HASH_BITS
+from riskloom.session import stored
 
-ROWS_PER_BUCKET = 200_000
-MAX_HASH_BITS = 20
-MAX_VALUE_BUCKETS = 1024
+BEFORE = (Window.unboundedPreceding, -1)
 
 
-def bucket_bits(n_rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
-    """Hash-prefix bits so that a bucket holds about ``rows_per_bucket`` rows."""
-    if n_rows <= rows_per_bucket:
-        return 0
-    return min(MAX_HASH_BITS, math.ceil(math.log2(n_rows / rows_per_bucket)))
+def same_keys(left: list[str], right: list[str]) -> Column:
+    """Whether two lists of columns agree, with NULL equal to NULL."""
+    return reduce(lambda a, b: a & b, [F.col(x).eqNullSafe(F.col(y)) for x, y in zip(left, right)], F.lit(True))
 
 
-def _hash_bucket(hash_col: str, bits: int):
-    return F.shiftright(F.col(hash_col), HASH_BITS - bits) if bits > 0 else F.lit(0).cast("bigint")
+def _last_taken(rows: DataFrame, strata: list[str], key: str, wanted: DataFrame) -> DataFrame:
+    """Per stratum the ``key`` at which the running count reaches ``quota``, and what it must still give."""
+    counts = rows.groupBy(*strata, key).agg(F.count("*").alias("_n"))
+    before = F.coalesce(F.sum("_n").over(Window.partitionBy(*strata).orderBy(key).rowsBetween(*BEFORE)), F.lit(0))
+    # One row per stratum: broadcast.
+    return counts.withColumn("_before", before).join(F.broadcast(wanted), strata) \
+        .where("_before < quota and quota <= _before + _n") \
+        .select(*strata, key, (F.col("quota") - F.col("_before")).alias("quota"))
 
 
 def take_smallest(df: DataFrame, strata: list[str], hash_col: str, tie_col: str,
-                  quotas: DataFrame, bits: int, flag: str = "_selected") -> DataFrame:
+                  quotas: DataFrame, flag: str = "_selected") -> DataFrame:
     """Flag, per stratum, the ``quota`` rows with the smallest ``(hash, tie)``.
 
-    ``quotas`` has the ``strata`` columns and ``quota``.  Buckets lying wholly
-    below the quota are taken and those wholly above are skipped through a
-    broadcast join of the bucket table, without moving rows; only the one
-    bucket per stratum that straddles the quota is ranked by a window.
+    ``quotas`` has the ``strata`` columns and ``quota``, at most the stratum's
+    size.  The rows themselves are never moved or sorted.  ``df`` is read four
+    times, so it should be a stored, narrow frame.
     """
-    b = "_bucket"
-    rows = df.withColumn(b, _hash_bucket(hash_col, bits))
-    counts = rows.groupBy(*strata, b).agg(F.count(F.lit(1)).alias("_cnt"))
-    before = F.coalesce(F.sum("_cnt").over(
-        Window.partitionBy(*strata).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    table = (counts.withColumn("_before", before)
-             .join(F.broadcast(quotas), strata, "left")
-             .select(*strata, b, (F.coalesce(F.col("quota"), F.lit(0)) - F.col("_before")).alias("_need"),
-                     "_cnt"))
-    # The bucket table has at most (strata x 2**bits) rows, bounded by the bits cap.
-    joined = rows.join(F.broadcast(table), strata + [b], "inner")
-    decided = (joined.filter((F.col("_need") <= 0) | (F.col("_need") >= F.col("_cnt")))
-               .withColumn(flag, F.col("_need") > 0))
-    pending = joined.filter((F.col("_need") > 0) & (F.col("_need") < F.col("_cnt")))
-    order = Window.partitionBy(*strata, b).orderBy(hash_col, tie_col)
-    ranked = pending.withColumn(flag, F.row_number().over(order) <= F.col("_need"))
-    return decided.unionByName(ranked).drop(b, "_need", "_cnt")
-
-
-def global_positions(df: DataFrame, prefix: list[str], hash_col: str, tie_col: str,
-                     bits: int, out: str = "_position") -> DataFrame:
-    """1-based position of every row in the order ``(prefix..., hash, tie)``.
-
-    ``prefix`` columns must be low-cardinality (a stratum); the hash prefix
-    splits each of them into balanced buckets for the window.
+    rows = df.withColumn("_high", F.shiftright(hash_col, HASH_BITS // 2))
+    last = _last_taken(rows, strata, "_high", quotas)
+    rows_at = rows.join(F.broadcast(last.drop("quota")), [*strata, "_high"])
+    last = _last_taken(rows_at, strata, hash_col, last.drop("_high"))
+    rows_at = df.join(F.broadcast(last.drop("quota")), [*strata, hash_col])
+    ties = _last_taken(rows_at, strata, tie_col, last.drop(hash_col))
+    last = last.drop("quota").join(ties.drop("quota"), strata) \
+        .select(*strata, F.struct(hash_col, tie_col).alias("_last"))
+    taken = F.coalesce(F.struct(hash_col, tie_col) <= F.col("_last"), F.lit(False))
+    return df.join(F.broadcast(last), strata, "left").withColumn(flag, taken).drop("_last")
+
+
+def in_order(df: DataFrame, *order: str) -> DataFrame:
+    """``df`` stored in stretches of the given order, numbered in ``_part``.
+
+    Range bounds come from a sample, which only affects the balance.  The
+    frame is stored so that all its readers see the same stretches.
     """
-    b = "_bucket"
-    rows = df.withColumn(b, _hash_bucket(hash_col, bits))
-    counts = rows.groupBy(*prefix, b).agg(F.count(F.lit(1)).alias("_cnt"))
-    # One ordered pass over the small bucket table.
-    offset = F.coalesce(F.sum("_cnt").over(
-        Window.orderBy(*prefix, b).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    table = counts.select(*prefix, b, offset.alias("_offset"))
-    joined = rows.join(F.broadcast(table), prefix + [b], "inner")
-    order = Window.partitionBy(*prefix, b).orderBy(hash_col, tie_col)
-    return (joined.withColumn(out, F.col("_offset") + F.row_number().over(order))
-            .drop(b, "_offset"))
-
-
-def value_edges(df: DataFrame, order_col: str, rows_per_bucket: int = ROWS_PER_BUCKET,
-                max_buckets: int = MAX_VALUE_BUCKETS) -> list[float]:
-    """Approximate quantile edges of ``order_col`` giving balanced buckets.
-
-    A count decides how many buckets the rows need; only then does one
-    aggregate job compute the edges.  The edges are a bounded
-    list, so bringing them to the driver is cheap.
-    """
-    n = df.count()
-    want = min(max_buckets, max(1, math.ceil(n / rows_per_bucket)))
-    if want <= 1:
-        return []
-    fracs = [i / max_buckets for i in range(1, max_buckets)]
-    row = df.agg(F.percentile_approx(F.col(order_col).cast("double"), fracs, 10_000).alias("q")).first()
-    if not row["q"]:
-        return []
-    step = max_buckets / want
-    picked = {row["q"][int(round(step * i)) - 1] for i in range(1, want)}
-    return sorted(v for v in picked if v is not None and math.isfinite(v))
+    return stored(df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
+
+
+def global_positions(df: DataFrame, order: list[str], out: str = "_position") -> DataFrame:
+    """1-based position of every row in the given order."""
+    rows = in_order(df, *order)
+    # One row per partition.
+    before = F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(*BEFORE)), F.lit(0))
+    offsets = rows.groupBy("_part").agg(F.count("*").alias("_n")).select("_part", before.alias("_offset"))
+    place = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    return rows.join(F.broadcast(offsets), "_part").withColumn(out, F.col("_offset") + place).drop("_part", "_offset")
 
 
 def ordered_cumsum(df: DataFrame, groups: list[str], order_col: str, sums: list[str],
-                   edges: list[float] | None = None, suffix: str = "_below") -> DataFrame:
+                   suffix: str = "_below") -> DataFrame:
     """Add ``<col>_below``: the total of each ``sums`` column over the rows of
     the same group with a strictly smaller ``order_col``.
 
     Rows must be distinct on ``groups + [order_col]`` (aggregate first).
-    ``edges`` are range-bucket boundaries; by default they come from
-    :func:`value_edges`.
     """
-    if edges is None:
-        edges = value_edges(df, order_col)
-    if not edges:
-        # One bucket per group: the running sum is a plain window.
-        inner = Window.partitionBy(*groups).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-        rows = df
-        for c in sums:
-            rows = rows.withColumn(f"{c}{suffix}", F.coalesce(F.sum(c).over(inner), F.lit(0)))
-        return rows
-    b = "_vbucket"
-    if edges:
-        splits = [float("-inf")] + list(edges) + [float("inf")]
-        rows = Bucketizer(splits=splits, inputCol="_vorder", outputCol=b, handleInvalid="keep") \
-            .transform(df.withColumn("_vorder", F.col(order_col).cast("double")))
-        rows = rows.withColumn(b, F.col(b).cast("int")).drop("_vorder")
-    else:
-        rows = df.withColumn(b, F.lit(0))
-    totals = rows.groupBy(*groups, b).agg(*[F.sum(c).alias(f"_t_{c}") for c in sums])
-    w = Window.partitionBy(*groups).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*groups, b, *[F.coalesce(F.sum(f"_t_{c}").over(w), F.lit(0)).alias(f"_o_{c}")
-                                          for c in sums])
-    # offsets has one row per (group, bucket); Spark broadcasts it when small.
-    rows = rows.join(offsets, groups + [b], "inner")
-    inner = Window.partitionBy(*groups, b).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    for c in sums:
-        rows = rows.withColumn(f"{c}{suffix}", F.col(f"_o_{c}") + F.coalesce(F.sum(c).over(inner), F.lit(0)))
-    return rows.drop(b, *[f"_o_{c}" for c in sums])
+    rows = in_order(df, *groups, order_col)
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(*BEFORE)
+    keys = [*groups, "_part"]
+    # A group has one row here for each partition that it reaches into.
+    offsets = rows.groupBy(*keys).agg(*[F.sum(c).alias(f"_t_{c}") for c in sums]).select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys],
+        *[F.coalesce(F.sum(f"_t_{c}").over(earlier), F.lit(0)).alias(f"_o_{c}") for c in sums])
+    rows = rows.join(offsets, same_keys(keys, [f"_k_{k}" for k in keys]))
+    inner = Window.partitionBy(*keys).orderBy(order_col).rowsBetween(*BEFORE)
+    below = [(F.col(f"_o_{c}") + F.coalesce(F.sum(c).over(inner), F.lit(0))).alias(f"{c}{suffix}") for c in sums]
+    return rows.select(*df.columns, *below)
 
 
 def order_statistics(counts: DataFrame, groups: list[str], value_col: str, count_col: str,
-                     positions: DataFrame, position_col: str = "position",
-                     edges: list[float] | None = None) -> DataFrame:
+                     positions: DataFrame, position_col: str = "position") -> DataFrame:
     """Values at 0-based positions of each group's sorted multiset.
 
     ``counts`` holds distinct ``(groups, value)`` with their multiplicity;
     ``positions`` holds ``groups`` plus any extra key columns and
     ``position_col``.  Returns the ``positions`` rows with ``value_col``.
     """
-    cum = ordered_cumsum(counts, groups, value_col, [count_col], edges)
+    cum = ordered_cumsum(counts, groups, value_col, [count_col])
     below = f"{count_col}_below"
     renamed = positions.select(*[F.col(c).alias(f"_w_{c}") for c in positions.columns])
     cond = [F.col(g) == F.col(f"_w_{g}") for g in groups] + [
@@ -167,27 +119,16 @@ def order_statistics(counts: DataFrame, groups: list[str], value_col: str, count
     return joined.select(*[F.col(f"_w_{c}").alias(c) for c in positions.columns], F.col(value_col))
 
 
-def exact_quantiles(values: DataFrame, groups: list[str], value_col: str,
-                    probs: DataFrame | list[float], edges: list[float] | None = None) -> DataFrame:
-    """Linearly interpolated quantiles (position p (n - 1)) per group.
-
-    ``probs`` is a list of fractions or a frame of ``groups`` plus ``p``.
-    Returns ``groups, p, n, quantile``.
-    """
-    spark = values.sparkSession
-    counts = values.groupBy(*groups, value_col).agg(F.count(F.lit(1)).alias("_cnt"))
-    sizes = counts.groupBy(*groups).agg(F.sum("_cnt").alias("n"))
-    if isinstance(probs, list):
-        pframe = spark.createDataFrame([(float(p),) for p in probs], "p double")
-        wanted = sizes.crossJoin(F.broadcast(pframe))
-    else:
-        wanted = sizes.join(probs, groups, "inner") if groups else sizes.crossJoin(probs)
+def exact_quantiles(values: DataFrame, groups: list[str], value_col: str, probs: list[float]) -> DataFrame:
+    """Linearly interpolated quantiles (position p (n - 1)) per group: ``groups, p, n, quantile``."""
+    counts = stored(values.groupBy(*groups, value_col).agg(F.count("*").alias("_cnt")))
+    wanted = counts.groupBy(*groups).agg(F.sum("_cnt").alias("n")) \
+        .select(*groups, "n", F.explode(F.array(*map(F.lit, probs))).alias("p"))
     pos = F.col("p") * (F.col("n") - 1)
     wanted = wanted.select(*groups, "p", "n", pos.alias("_pos"),
                            F.floor(pos).cast("bigint").alias("_lo"), F.ceil(pos).cast("bigint").alias("_hi"))
-    both = wanted.select(*groups, "p", F.explode(F.array(F.col("_lo"), F.col("_hi"))).alias("position")) \
-        .distinct()
-    picked = order_statistics(counts, groups, value_col, "_cnt", both, "position", edges)
+    both = wanted.select(*groups, "p", F.explode(F.array("_lo", "_hi")).alias("position")).distinct()
+    picked = stored(order_statistics(counts, groups, value_col, "_cnt", both))
     lo = picked.select(*groups, "p", F.col("position").alias("_lo"), F.col(value_col).alias("_x_lo"))
     hi = picked.select(*groups, "p", F.col("position").alias("_hi"), F.col(value_col).alias("_x_hi"))
     out = wanted.join(lo, groups + ["p", "_lo"]).join(hi, groups + ["p", "_hi"])

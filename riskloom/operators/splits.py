@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import is_default
 from riskloom.functions.hashing import keyed_hash
-from riskloom.operators.ranking import bucket_bits, global_positions, take_smallest
+from riskloom.operators.ranking import global_positions, take_smallest
 from riskloom.schema import SEED
+from riskloom.session import stored
 
 
 def largest_remainder(total: int, sizes: dict, order: list) -> dict:
@@ -38,8 +39,7 @@ def largest_remainder(total: int, sizes: dict, order: list) -> dict:
     return quota
 
 
-def canonical_split(current: DataFrame, test_size: float = 0.2, seed: int = SEED,
-                    bits: int | None = None) -> DataFrame:
+def canonical_split(current: DataFrame, test_size: float = 0.2, seed: int = SEED) -> DataFrame:
     """80/20 holdout over all current applications, stratified on default.
 
     Test size is ceil(test_size * n), shared among the two strata by largest
@@ -47,8 +47,8 @@ def canonical_split(current: DataFrame, test_size: float = 0.2, seed: int = SEED
     test rows are those with the smallest (H('split:<seed>', id), id).
     Returns ``applicant_id, defaulted, split``.
     """
-    rows = current.select("applicant_id", is_default(F.col("actual_outcome")).alias("defaulted")) \
-        .withColumn("_h", keyed_hash(f"split:{seed}", "applicant_id"))
+    rows = stored(current.select("applicant_id", is_default(F.col("actual_outcome")).alias("defaulted"),
+                                 keyed_hash(f"split:{seed}", "applicant_id").alias("_h")))
     # Strata counts are two numbers; the quota arithmetic runs on the driver.
     sizes = {r["defaulted"]: r["n"] for r in rows.groupBy("defaulted").agg(F.count(F.lit(1)).alias("n")).collect()}
     n = sum(sizes.values())
@@ -56,34 +56,30 @@ def canonical_split(current: DataFrame, test_size: float = 0.2, seed: int = SEED
     spark = current.sparkSession
     quota_df = spark.createDataFrame([(int(k), int(v)) for k, v in quotas.items()] or [(0, 0)],
                                      "defaulted int, quota bigint")
-    bits = bucket_bits(n) if bits is None else bits
-    flagged = take_smallest(rows, ["defaulted"], "_h", "applicant_id", quota_df, bits)
+    flagged = take_smallest(rows, ["defaulted"], "_h", "applicant_id", quota_df)
     return flagged.select("applicant_id", "defaulted",
                           F.when(F.col("_selected"), "test").otherwise("train").alias("split"))
 
 
-def validation_split(split: DataFrame, valid_size: float = 0.2, seed: int = SEED,
-                     bits: int | None = None) -> DataFrame:
+def validation_split(split: DataFrame, valid_size: float = 0.2, seed: int = SEED) -> DataFrame:
     """Unstratified tuning split of the train rows: 'fit', 'validation', 'test'.
 
     The ceil(valid_size * m) train rows with the smallest
     (H('valid:<seed>', id), id) become 'validation'.
     """
-    train = split.filter(F.col("split") == "train").select(
-        "applicant_id", keyed_hash(f"valid:{seed}", "applicant_id").alias("_h"), F.lit(0).alias("_s"))
+    train = stored(split.filter(F.col("split") == "train").select(
+        "applicant_id", keyed_hash(f"valid:{seed}", "applicant_id").alias("_h"), F.lit(0).alias("_s")))
     m = train.count()
     spark = split.sparkSession
     quota_df = spark.createDataFrame([(0, int(math.ceil(valid_size * m)))], "_s int, quota bigint")
-    bits = bucket_bits(m) if bits is None else bits
-    flagged = take_smallest(train, ["_s"], "_h", "applicant_id", quota_df, bits)
+    flagged = take_smallest(train, ["_s"], "_h", "applicant_id", quota_df)
     roles = flagged.select("applicant_id",
                            F.when(F.col("_selected"), "validation").otherwise("fit").alias("role"))
     test = split.filter(F.col("split") == "test").select("applicant_id", F.lit("test").alias("role"))
     return roles.unionByName(test)
 
 
-def stratified_folds(current: DataFrame, k: int = 5, seed: int = SEED,
-                     bits: int | None = None) -> DataFrame:
+def stratified_folds(current: DataFrame, k: int = 5, seed: int = SEED) -> DataFrame:
     """Shuffled folds stratified on default, over all current applications.
 
     Rows in the order (defaulted, H('fold:<seed>', id), id) at 1-based
@@ -92,8 +88,6 @@ def stratified_folds(current: DataFrame, k: int = 5, seed: int = SEED,
     """
     rows = current.select("applicant_id", is_default(F.col("actual_outcome")).alias("defaulted"),
                           keyed_hash(f"fold:{seed}", "applicant_id").alias("_h"))
-    if bits is None:
-        bits = bucket_bits(rows.count())
-    ranked = global_positions(rows, ["defaulted"], "_h", "applicant_id", bits)
+    ranked = global_positions(rows, ["defaulted", "_h", "applicant_id"])
     return ranked.select("applicant_id", "defaulted",
                          F.pmod(F.col("_position") - 1, F.lit(k)).cast("int").alias("fold"))

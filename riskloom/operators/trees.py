@@ -1,8 +1,8 @@
 """Tree ensembles: bringing a model to the driver and scoring rows with it.
 
 A model's node table is bounded by n_trees x 2^(max_depth + 1) rows, not by
-the data, so it is collected once (after a size check) and sent with the
-tasks, which traverse it with NumPy over Arrow batches.  Scoring is narrow.
+the data, so it is collected once and sent with the tasks, which traverse it
+with NumPy over Arrow batches.  Scoring is narrow.
 """
 
 from __future__ import annotations
@@ -17,8 +17,6 @@ from pyspark.sql import types as T
 
 from riskloom.session import ship_library_with_tasks
 
-MAX_NODES = 2_000_000
-
 
 @dataclass
 class Node:
@@ -38,11 +36,8 @@ class Ensemble:
     trees: list[dict[int, Node]] = field(default_factory=list)
 
 
-def collect_ensembles(models: DataFrame, nodes: DataFrame, max_nodes: int = MAX_NODES) -> list[Ensemble]:
-    """Bring the models' trees to the driver, refusing oversized ensembles."""
-    total = nodes.count()
-    if total > max_nodes:
-        raise ValueError(f"{total} tree nodes exceed the limit of {max_nodes} for driver-side compilation")
+def collect_ensembles(models: DataFrame, nodes: DataFrame) -> list[Ensemble]:
+    """Bring the models' trees to the driver; their size depends on the training parameters, not on the data."""
     bases = {r["model_id"]: r["base_score"] for r in models.select("model_id", "base_score").collect()}
     trees: dict[int, dict[int, dict[int, Node]]] = {m: {} for m in bases}
     for r in nodes.filter(F.col("model_id").isin(list(bases))).collect():

@@ -19,9 +19,9 @@ ACCURACY = 100_000
 def approx_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram AUC of each model's hazard ratio over all resolved current applications."""
     data = LoanData(spark, data_dir, cut=True)
-    resolved = data.current.filter(~F.col("actual_outcome").eqNullSafe("ongoing")).select(
-        "applicant_id", is_default(F.col("actual_outcome")).alias("label"))
-    rows = data.scores.join(resolved, "applicant_id")
+    resolved = data.current.filter(~F.col("actual_outcome").eqNullSafe("ongoing")) \
+        .withColumn("label", is_default(F.col("actual_outcome")))
+    rows = data.score(resolved, ["applicant_id", "label"])
     return approx.histogram_auc(rows, "label", "hazard_ratio", ["model_id"])
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import is_default
 from riskloom.operators import decisions, features, splits, trees
-from riskloom.session import shared_dir
+from riskloom.schema import FEATURES
+from riskloom.session import stored
 from riskloom.sources import feed, models
 
 
@@ -38,10 +39,7 @@ class LoanData:
     def _checkpoint(self, df: DataFrame) -> DataFrame:
         """With ``cut``, write ``df`` to the shared checkpoint folder and read it
         from there: later actions reuse it and its lineage ends here."""
-        if not self._cut:
-            return df
-        shared_dir(self.spark)
-        return df.checkpoint()
+        return stored(df) if self._cut else df
 
     def _keep(self, df: DataFrame) -> DataFrame:
         return df.persist(StorageLevel.MEMORY_AND_DISK) if self._persist else df
@@ -84,7 +82,7 @@ class LoanData:
     @cached_property
     def scores(self) -> DataFrame:
         """Every frozen model's margin and hazard ratio for every current application."""
-        return self._checkpoint(trees.score(self.features, self.ensembles))
+        return self.score(self.current, ["applicant_id"])
 
     def test_rows(self) -> DataFrame:
         return self.split.filter(F.col("split") == "test").select("applicant_id")
@@ -92,17 +90,23 @@ class LoanData:
     def train_rows(self) -> DataFrame:
         return self.split.filter(F.col("split") == "train").select("applicant_id")
 
-    @cached_property
-    def resolved_test(self) -> DataFrame:
-        """Test rows whose outcome is not 'ongoing' (a NULL outcome is kept)."""
-        cur = self.current.filter(~F.col("actual_outcome").eqNullSafe("ongoing"))
-        return cur.join(self.test_rows(), "applicant_id").select(
-            "applicant_id", "employment_status", "state_code", "documented_monthly_income",
-            "rule_based_score", "rule_based_decision",
-            is_default(F.col("actual_outcome")).alias("label"),
-            decisions.rules_approved(F.col("rule_based_decision")).alias("rules_approved"))
+    def score(self, rows: DataFrame, keep: list[str]) -> DataFrame:
+        """Every frozen model's margin and hazard ratio for some current applications, with their columns ``keep``."""
+        own = features.with_features(rows, [c for c in keep if c not in FEATURES])
+        return self._checkpoint(trees.score(own, self.ensembles, keep))
+
+    def with_labels(self, ids: DataFrame) -> DataFrame:
+        """Scores, durations and events of the applications in ``ids``."""
+        rows = features.with_survival_labels(self.current.join(ids, "applicant_id"))
+        return self.score(rows, ["applicant_id", "duration", "event"])
 
     @cached_property
     def resolved_test_scored(self) -> DataFrame:
-        """resolved_test with each model's hazard ratio, one row per (model, applicant)."""
-        return self._keep(self.scores.join(self.resolved_test, "applicant_id"))
+        """Test rows whose outcome is not 'ongoing' (a NULL outcome is kept), one per model with its hazard ratio."""
+        rows = self.current.filter(~F.col("actual_outcome").eqNullSafe("ongoing")) \
+            .join(self.test_rows(), "applicant_id") \
+            .withColumn("label", is_default(F.col("actual_outcome"))) \
+            .withColumn("rules_approved", decisions.rules_approved(F.col("rule_based_decision")))
+        return self._keep(self.score(rows, [
+            "applicant_id", "employment_status", "state_code", "documented_monthly_income", "rule_based_score",
+            "rule_based_decision", "label", "rules_approved"]))

@@ -115,22 +115,18 @@ def rules_cv_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def concordance_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Harrell's C of each frozen model's hazard ratios on the test rows."""
     data = LoanData(spark, data_dir, cut=True)
-    rows = (data.scores.join(data.test_rows(), "applicant_id")
-            .join(data.labels.select("applicant_id", "duration", "event"), "applicant_id"))
-    return survival.concordance_index(rows)
+    return survival.concordance_index(data.with_labels(data.test_rows()))
 
 
 def cox_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cox loss, gradient and Hessian at each frozen model's margins over the train rows."""
     data = LoanData(spark, data_dir, cut=True)
-    rows = (data.scores.join(data.train_rows(), "applicant_id")
-            .join(data.labels.select("applicant_id", "duration", "event"), "applicant_id"))
-    return survival.cox_gradients(rows)
+    return survival.cox_gradients(data.with_labels(data.train_rows()))
 
 
 def riskiest_defaulter_for(data: LoanData) -> DataFrame:
-    cur = data.current.filter(F.col("actual_outcome") == "defaulted").select("applicant_id")
-    rows = data.scores.join(data.test_rows(), "applicant_id").join(cur, "applicant_id")
+    defaulted = data.current.filter(F.col("actual_outcome") == "defaulted").join(data.test_rows(), "applicant_id")
+    rows = data.score(defaulted, ["applicant_id"])
     # Top-1 per model as an aggregate (max of a struct), not a sort of all rows.
     best = rows.groupBy("model_id").agg(
         F.max(F.struct(F.col("hazard_ratio"), (-F.col("applicant_id")).alias("_neg_id"),

@@ -6,7 +6,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def build_session(master: str = "local[*]", app_name: str = "riskloom",
@@ -55,6 +56,22 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder: computed once, and its lineage ends there."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
+def join_checked(rows: DataFrame, table: DataFrame, on: str | list[str], most: int = 1_000_000) -> DataFrame:
+    """Join many rows with a stored table that is small as a rule.
+
+    The table is broadcast if it has at most ``most`` rows, so the rows are
+    not shuffled and a frequent key is no burden; a larger one is joined by key.
+    """
+    small = table.limit(most + 1).count() <= most
+    return rows.join(F.broadcast(table) if small else table, on)
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of one job."""
     return os.path.join(shared_dir(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")

@@ -82,19 +82,20 @@ class KeyedStore:
                  if n.startswith("base=") and not n.endswith("_batches")]
         return [n for n in names if path_exists(self.spark, os.path.join(self.root, n, "_SUCCESS"))]
 
+    def _newest_base(self) -> tuple[list[str], set[str]]:
+        """The path of the newest base version, if any, and the batches that it holds."""
+        bases = self._bases()
+        if not bases:
+            return [], set()
+        path = os.path.join(self.root, bases[-1])
+        return [path], {row["batch"] for row in self.spark.read.parquet(path + "_batches").collect()}
+
     def read(self, exclude: list[str] | None = None) -> DataFrame:
         """The current table: the latest row per key over the base and later batches.
 
         ``exclude`` leaves out batches (by id) that are not in the base.
         """
-        bases = self._bases()
-        paths = []
-        covered = set()
-        if bases:
-            base = bases[-1]
-            paths.append(os.path.join(self.root, base))
-            covered = set(self.spark.read.parquet(os.path.join(self.root, base + "_batches"))
-                          .toPandas()["batch"].astype(str))
+        paths, covered = self._newest_base()
         skip = covered | set(exclude or [])
         paths += [self._batch_path(b) for b in self.committed() if b not in skip]
         if not paths:
@@ -102,14 +103,19 @@ class KeyedStore:
         frames = self.spark.read.schema(self.schema).parquet(*paths)
         return latest_per_key(frames, self.keys, self.order)
 
-    def compact(self) -> None:
-        """Fold every committed batch into a new base version (old files stay)."""
-        done = self.committed()
-        if not done:
+    def compact(self, before: str | None = None, least: int = 1) -> None:
+        """Fold the committed batches with ids below ``before`` into a new base version (old files stay).
+
+        Nothing happens while fewer than ``least`` of them lie outside the base.
+        """
+        later = [b for b in self.committed() if before is not None and b >= before]
+        _, covered = self._newest_base()
+        done = set(self.committed()) - set(later)
+        if len(done - covered) < least:
             return
         version = f"base={len(self._bases()):06d}"
-        current = self.read()
+        current = self.read(exclude=later)
         # The batch list is written first; the base counts only once its own write commits.
-        self.spark.createDataFrame([(b,) for b in done], "batch string").coalesce(1) \
+        self.spark.createDataFrame([(b,) for b in sorted(done | covered)], "batch string").coalesce(1) \
             .write.mode("overwrite").parquet(os.path.join(self.root, version + "_batches"))
         current.write.mode("overwrite").parquet(os.path.join(self.root, version))

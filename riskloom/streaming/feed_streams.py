@@ -7,7 +7,8 @@ store is the state, kept in files rather than a state store, so it grows
 with the table rather than the executors' memory; no watermark drops late
 records, because a correction may arrive months after the first record.
 A replayed epoch (after a failure) finds its batch committed and changes
-nothing; a restarted query resumes from its checkpoint.
+nothing; a restarted query resumes from its checkpoint.  Every COMPACT_EVERY
+epochs, all earlier batches are folded into one base table.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from riskloom.schema import FEED_SCHEMA
 from riskloom.sources import feed
 from riskloom.sources.keyed_store import KeyedStore, list_dirs, path_exists
 
+COMPACT_EVERY = 20
+
 
 def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the feed from a folder of parquet files, or from one file through
@@ -56,7 +59,9 @@ def stream_current(spark: SparkSession, source: str, root: str,
     store = current_store(spark, root)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        store.merge(feed.normalise(batch), f"{epoch:012d}")
+        eid = f"{epoch:012d}"
+        store.compact(before=eid, least=COMPACT_EVERY)
+        store.merge(feed.normalise(batch), eid)
 
     run_to_end(read_feed_stream(spark, source, max_files_per_trigger), handle,
                os.path.join(root, "checkpoint"))
@@ -97,6 +102,7 @@ def stream_default_rates(spark: SparkSession, source: str, root: str,
         eid = f"{epoch:012d}"
         if path_exists(spark, os.path.join(results, f"epoch={eid}", "_SUCCESS")):
             return
+        store.compact(before=eid, least=COMPACT_EVERY)
         cands = feed.latest_per_key(feed.normalise(batch))
         prev = store.read(exclude=[eid]).join(cands.select("applicant_id"), "applicant_id", "left_semi")
         c = cands.select("applicant_id", "received_at", "employment_status", "actual_outcome")
@@ -155,7 +161,9 @@ def stream_scores(spark: SparkSession, source: str, root: str, ensembles: list[t
             # One threshold per model: broadcast.
             scored = scored.join(F.broadcast(thresholds), "model_id").withColumn(
                 "approved", (F.col("hazard_ratio") <= F.col("threshold")).cast("int"))
-        store.merge(scored, f"{epoch:012d}")
+        eid = f"{epoch:012d}"
+        store.compact(before=eid, least=COMPACT_EVERY)
+        store.merge(scored, eid)
 
     run_to_end(read_feed_stream(spark, source, max_files_per_trigger), handle,
                os.path.join(root, "checkpoint"))

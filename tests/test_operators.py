@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators import decisions, features, metrics, survival
+from riskloom.operators import approx, decisions, features, metrics, ranking, survival
 from riskloom.schema import FEED_SCHEMA
 
 # Eight survival rows: (id, duration, event, risk), with gradient and Hessian at margin 0.
@@ -80,14 +80,42 @@ def test_concordance_against_brute_force_with_ties(spark):
     rows = [(i, float(rng.randint(1, 12)), rng.randint(0, 1), float(rng.randint(0, 5))) for i in range(120)]
     df = spark.createDataFrame(rows, "applicant_id long, duration double, event int, risk double") \
         .withColumn("model_id", F.lit(1))
-    r = survival.concordance_index(df, risk="risk", edges=[1.5, 3.5]).first()
+    r = survival.concordance_index(df, risk="risk").first()
     assert (r["pairs"], r["concordant"], r["tied"]) == brute_c(rows)
 
 
-def test_auc_eight_rows_and_bucketed(eight):
-    auc = metrics.roc_auc(eight, "event", "risk").first()
-    assert auc["auc"] == pytest.approx(12.5 / 15)
-    assert metrics.roc_auc(eight, "event", "risk", edges=[0.25, 0.45]).first()["auc"] == pytest.approx(12.5 / 15)
+def test_auc_eight_rows(eight):
+    assert metrics.roc_auc(eight, "event", "risk").first()["auc"] == pytest.approx(12.5 / 15)
+
+
+def test_running_totals_over_several_stretches(spark):
+    """Small partitions are not merged here, so that groups reach over several of them."""
+    rows = [(g, float(v), v % 7) for g in ("a", "b", None) for v in range(300)]
+    df = spark.createDataFrame(rows, "g string, v double, n long").repartition(5)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert ranking.in_order(df, "g", "v").select("_part").distinct().count() > 3
+        found = {(r["g"], r["v"]): r["n_below"] for r in ranking.ordered_cumsum(df, ["g"], "v", ["n"]).collect()}
+        places = ranking.global_positions(df, ["g", "v"]).orderBy("_position").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert found == {(g, v): sum(i % 7 for i in range(int(v))) for g, v, _ in rows}
+    assert [r["_position"] for r in places] == list(range(1, 901))
+    assert [(r["g"], r["v"]) for r in places] == sorted(((g, v) for g, v, _ in rows), key=lambda r: (r[0] or "", r[1]))
+
+
+def test_smallest_rows_by_hash_with_ties(spark):
+    rows = [(i, i % 2, (i * 7919 % 5) << 14) for i in range(200)]
+    df = spark.createDataFrame(rows, "id long, s int, h long")
+    quotas = spark.createDataFrame([(0, 37), (1, 0)], "s int, quota long")
+    taken = {r["id"] for r in ranking.take_smallest(df, ["s"], "h", "id", quotas).where("_selected").collect()}
+    assert taken == {i for _, i in sorted((h, i) for i, s, h in rows if s == 0)[:37]}
+
+
+def test_histogram_auc_keeps_infinite_risks(spark):
+    rows = [(1, 1, float("inf")), (1, 0, 0.5), (1, 1, 0.7), (1, 0, float("-inf"))]
+    r = approx.histogram_auc(spark.createDataFrame(rows, "m int, y int, r double"), "y", "r", ["m"]).first()
+    assert (r["p"], r["q"], r["auc"]) == (2, 2, 1.0)
 
 
 def test_one_class_auc_is_null(spark):

@@ -18,13 +18,13 @@ from tests.conftest import data_dir
 
 def test_split_sizes_exact_and_partition_free(spark):
     data = LoanData(spark, data_dir("sf0.001"))
-    a = splits.canonical_split(data.current, bits=0)
-    b = splits.canonical_split(data.current.repartition(7), bits=3)
+    a = splits.canonical_split(data.current)
+    b = splits.canonical_split(data.current.repartition(7))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     n = data.current.count()
     assert a.filter("split = 'test'").count() == math.ceil(0.2 * n)
-    f0 = splits.stratified_folds(data.current, bits=0)
-    f3 = splits.stratified_folds(data.current.repartition(5), bits=2)
+    f0 = splits.stratified_folds(data.current)
+    f3 = splits.stratified_folds(data.current.repartition(5))
     assert f0.exceptAll(f3).count() == 0
     per = f0.groupBy("defaulted", "fold").agg(F.count("*").alias("c")).groupBy("defaulted") \
         .agg((F.max("c") - F.min("c")).alias("d")).collect()
