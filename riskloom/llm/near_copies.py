@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.components import connected_components
 from riskloom.llm.shingles import shingle_sets
-from riskloom.llm.tables import join_checked
-from riskloom.session import ship_library_with_tasks
+from riskloom.session import join_checked, ship_library_with_tasks
 
 BLOCK = 1000
 COLUMNS = 4096

@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.session import shared_dir, ship_library_with_tasks, table_path
 
@@ -27,13 +26,3 @@ def map_batches(df: DataFrame, schema: str, make: Callable[[pa.RecordBatch], Ite
                 yield from make(batch)
 
     return df.mapInArrow(run, schema)
-
-
-def join_checked(rows: DataFrame, found: DataFrame, on: str, most: int = 1_000_000) -> DataFrame:
-    """Join wide rows with a narrow checkpointed table.
-
-    The table is broadcast if it has at most ``most`` rows, so the wide rows
-    are not shuffled; a larger one is joined by key.
-    """
-    small = found.limit(most + 1).count() <= most
-    return rows.join(F.broadcast(found) if small else found, on)
