@@ -40,6 +40,12 @@ PATTERNS = {
              r"|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)",
 }
 ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()), re.ASCII)
+KINDS = {kind: re.compile(pattern, re.ASCII) for kind, pattern in PATTERNS.items()}
+#: Numbers whose check digits tell where they begin and end among others.  Card numbers start with a group of four
+#: digits or more, and only their last group may have fewer than three.
+CHECKED = {"iban": KINDS["iban"],
+           "card": re.compile(r"(?<!\d)\d{4,19}(?:[ -]\d{3,15}){0,5}(?:[ -]\d{1,2})?(?!\d)", re.ASCII)}
+GROUP = re.compile(r"(?<![0-9A-Za-z])[0-9A-Za-z]")
 
 
 def permute(value: int, size: int, key: bytes, kind: str) -> int:
@@ -167,17 +173,63 @@ RULES: dict[str, Callable[[str, bytes], str | None]] = {
     "phone": _phone}
 
 
+def _checked_within(text: str, start: int, end: int, key: bytes) -> tuple[int, int, str] | None:
+    """The first card or account number that starts at a group of ``text[start:end]``: its place and pseudonym.
+
+    The longest run of groups with right check digits counts; it may end after ``end``.
+    """
+    for group in GROUP.finditer(text, start, end):
+        for kind, pattern in CHECKED.items():
+            match = pattern.match(text, group.start())
+            while match:
+                long_enough = kind != "card" or 13 <= sum(map(str.isdigit, match[0])) <= 19
+                if long_enough and (own := RULES[kind](match[0], key)) is not None:
+                    return *match.span(), own
+                shorter = max(match[0].rfind(" "), match[0].rfind("-"))
+                match = pattern.fullmatch(text, match.start(), match.start() + shorter) if shorter > 0 else None
+    return None
+
+
+def _other_kind(text: str, start: int, key: bytes) -> tuple[int, int, str] | None:
+    """A valid value of any kind at ``start``; a phone number may be followed by other numbers."""
+    for kind, pattern in KINDS.items():
+        if match := pattern.match(text, start):
+            ends = [match.end()]
+            if kind == "phone":
+                ends = [m.start() for m in re.finditer("[ .-]", match[0])]
+                ends = [start + n for n in ends] + [match.end()]
+            for end in ends:
+                whole = pattern.fullmatch(text, start, end) if end < match.end() else match
+                if whole and (own := RULES[kind](whole[0], key)) is not None:
+                    return start, end, own
+    return None
+
+
 def pseudonymise(text: str, key: bytes) -> tuple[str, int]:
-    """The text with its personal data replaced, and how many values that were."""
-    replaced = 0
+    """The text with its personal data replaced, and how many values that were.
 
-    def new(match: re.Match) -> str:
-        nonlocal replaced
+    Where a match is not valid as a whole, as with a card number and its
+    security code, the values within it are looked for.
+    """
+    out, replaced, done, at = [], 0, 0, 0
+    while match := ANY.search(text, at):
+        start, end = match.span()
         own = RULES[match.lastgroup](match[0], key)
-        replaced += own is not None
-        return match[0] if own is None else own
-
-    return ANY.sub(new, text), replaced
+        if own is None:
+            if found := _checked_within(text, start, end, key):
+                before, count = pseudonymise(text[start:found[0]], key)
+                out += [text[done:start], before]
+                replaced, done = replaced + count, found[0]
+            else:
+                found = _other_kind(text, start, key)
+            if not found:
+                group = GROUP.search(text, start + 1, end)
+                at = group.start() if group else end
+                continue
+            start, end, own = found
+        out += [text[done:start], own]
+        replaced, done, at = replaced + 1, end, end
+    return "".join(out) + text[done:], replaced
 
 
 def pseudonymise_texts(docs: DataFrame, key: str) -> DataFrame:

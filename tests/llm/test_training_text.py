@@ -128,6 +128,21 @@ def test_pseudonyms_keep_their_format():
     assert pseudonyms.pseudonymise(text, b"other")[0] != new
 
 
+def test_pseudonyms_of_values_beside_other_numbers():
+    # Made-up personal data; the card and account numbers only have valid check digits.
+    card, account, phone = "4111111111111111", "AT61 1904 3002 3457 3201", "743-555-3824"
+    own = {value: pseudonyms.pseudonymise(value, b"key")[0] for value in (card, account, phone, "2021-03-04")}
+    spaced = " ".join(re.findall("....", own[card]))
+    for text, want in {
+            f"{card} 123": f"{own[card]} 123", "4111 1111 1111 1111 12/27": f"{spaced} 12/27",
+            f"12 {card}": f"12 {own[card]}", "12 34 4111 1111 1111 1111": f"12 34 {spaced}",
+            f"{account} BIC": f"{own[account]} BIC", f"AB12 {account} CODE": f"AB12 {own[account]} CODE",
+            f"{phone} 1234": f"{own[phone]} 1234", "17 2021-03-04 1234": f"17 {own['2021-03-04']} 1234"}.items():
+        assert pseudonyms.pseudonymise(text, b"key") == (want, 1)
+    for text in ("1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16", "order 4111111111111112 123", "AT61 1904 3002 3457 3202 BIC"):
+        assert pseudonyms.pseudonymise(text, b"key") == (text, 0)
+
+
 def test_shards_are_balanced_and_slots_gapless(spark):
     docs = spark.range(5000).selectExpr("id as doc_id", "repeat('é', cast(id % 50 as int)) as text")
     rows = shards.assign_shards(docs, 8).toPandas()
