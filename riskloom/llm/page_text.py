@@ -6,8 +6,9 @@
    same occurrence vector and form an equivalence class.  Classes that occur
    once a page are the template's frame; others repeat inside its slots.
 3. Frame tokens nest by their paths.  The slot of the main text is the
-   innermost ``article`` or ``main`` of the frame, else its innermost element
-   with over half of the host's text outside links.
+   innermost ``article`` or ``main`` of the frame that holds over half of the
+   text around it, else the innermost element with over half of the host's
+   text.  Text inside links doesn't count.
 4. What remains in that slot, without elements that serve other ends (menus,
    forms, adverts, comments and the like), is the page's text.
 """
@@ -140,9 +141,16 @@ def main_slots(vectors: DataFrame) -> DataFrame:
     frame = classes.where("total = pages").join(host, "host").where("2 * pages > host_pages") \
         .select("host", "text", F.inline("members"))
     tag = F.substring_index(F.substring_index("token", "/", -1), ".", 1)
-    named = tag.isin(*MAIN) & (F.col("chars") > 0)
-    return frame.where(named | (2 * F.col("chars") > F.col("text"))).groupBy("host").agg(
-        F.max_by("token", F.struct(named, F.size(F.split("token", "/")), "chars", "token")).alias("slot"))
+    depth = F.size(F.split("token", "/"))
+    found = frame.groupBy("host").agg(
+        F.first("text").alias("text"),
+        F.array_sort(F.collect_list(F.when(tag.isin(*MAIN), F.struct(depth.alias("depth"), "token", "chars")))).alias("named"),
+        F.max_by("token", F.when(2 * F.col("chars") > F.col("text"), F.struct(depth, "chars", "token"))).alias("largest"))
+    # From the outermost inwards, so a teaser never replaces the story beside it.
+    inner = F.expr("aggregate(named, named_struct('token', '', 'chars', text), (slot, x) -> "
+                   "if((slot.token = '' or startswith(x.token, slot.token || '/')) and 2 * x.chars > slot.chars, "
+                   "named_struct('token', x.token, 'chars', x.chars), slot)).token")
+    return found.select("host", F.coalesce(F.nullif(inner, F.lit("")), "largest").alias("slot")).where("slot is not null")
 
 
 def main_text(html: str | None, slot: str | None) -> str:

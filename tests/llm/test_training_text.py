@@ -243,6 +243,16 @@ def test_page_text(spark):
     assert got[8] == "" and got[9] == "plain" and len(got) == 6
 
 
+def test_a_teaser_does_not_replace_the_story(spark):
+    # Made-up pages.
+    page = ("<html><body><main><div><p>The story of day {i} is long and has many words</p></div>"
+            "<article class=card>A teaser</article></main></body></html>")
+    rows = [(i, "http://a.example/x", page.replace("{i}", str(i))) for i in range(4)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for row in page_text.extract_pages(pages).collect():
+        assert row.text.startswith(f"The story of day {row.page_id} is long and has many words")
+
+
 def test_fingerprints_of_equal_and_empty_texts(docs):
     prints = fingerprints.fingerprint_columns(docs, {"text": "print"}, {"same": ("text", "text")}).collect()
     own = {r.doc_id: r.print for r in prints}
