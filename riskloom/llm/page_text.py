@@ -10,7 +10,9 @@
    text around it, else the innermost element with over half of the host's
    text.  Text inside links doesn't count.
 4. What remains in that slot, without elements that serve other ends (menus,
-   forms, adverts, comments and the like), is the page's text.
+   forms, adverts, comments and the like), is the page's text.  A class or id
+   alone removes nothing there: the element must also be on most of the host's
+   pages or hold mostly links.
 """
 
 from __future__ import annotations
@@ -61,10 +63,10 @@ class PageParser(HTMLParser):
         if tag in VOID:
             self.words.append(" ")
             return
+        self.links += tag == "a"
         named = dict(attrs)
         names = re.findall("[a-z]+", f"{named.get('class') or ''} {named.get('id') or ''}".lower())
         if tag in INLINE and not ASIDE_WORDS & set(names):
-            self.links += tag == "a"
             return
         self.end_block()
         if tag in SELF_ENDING and self.path and self.path[-1].split(".")[0] == tag:
@@ -133,34 +135,59 @@ def token_vectors(pages: DataFrame) -> DataFrame:
 
 
 def main_slots(vectors: DataFrame) -> DataFrame:
-    """``host, slot``: the path of the element that holds each host's main text."""
+    """``host, slot, marked``: the path of the element that holds each host's main text.
+
+    ``marked`` are the paths on most of the host's pages whose names speak of other ends.
+    """
     classes = vectors.groupBy("host", "vector", "pages", "total").agg(
         F.max("chars").alias("most"), F.collect_list(F.struct("token", "chars")).alias("members"))
     # Only elements that occur once on a page can frame it; a class is valid on more than half of the host's pages.
     host = classes.groupBy("host").agg(F.max("pages").alias("host_pages"), F.max("most").alias("text"))
-    frame = classes.where("total = pages").join(host, "host").where("2 * pages > host_pages") \
-        .select("host", "text", F.inline("members"))
+    common = classes.join(host, "host").where("2 * pages > host_pages") \
+        .select("host", "text", (F.col("total") == F.col("pages")).alias("once"), F.inline("members"))
     tag = F.substring_index(F.substring_index("token", "/", -1), ".", 1)
     depth = F.size(F.split("token", "/"))
-    found = frame.groupBy("host").agg(
+    names = F.split(F.substring_index("token", "/", -1), r"\.")
+    found = common.groupBy("host").agg(
         F.first("text").alias("text"),
-        F.array_sort(F.collect_list(F.when(tag.isin(*MAIN), F.struct(depth.alias("depth"), "token", "chars")))).alias("named"),
-        F.max_by("token", F.when(2 * F.col("chars") > F.col("text"), F.struct(depth, "chars", "token"))).alias("largest"))
+        F.array_sort(F.collect_list(F.when(F.col("once") & tag.isin(*MAIN),
+                                           F.struct(depth.alias("depth"), "token", "chars")))).alias("named"),
+        F.max_by("token", F.when(F.col("once") & (2 * F.col("chars") > F.col("text")),
+                                 F.struct(depth, "chars", "token"))).alias("largest"),
+        F.collect_set(F.when(F.arrays_overlap(names, F.array(*map(F.lit, sorted(ASIDE_WORDS)))), F.col("token"))).alias("marked"))
     # From the outermost inwards, so a teaser never replaces the story beside it.
     inner = F.expr("aggregate(named, named_struct('token', '', 'chars', text), (slot, x) -> "
                    "if((slot.token = '' or startswith(x.token, slot.token || '/')) and 2 * x.chars > slot.chars, "
                    "named_struct('token', x.token, 'chars', x.chars), slot)).token")
-    return found.select("host", F.coalesce(F.nullif(inner, F.lit("")), "largest").alias("slot")).where("slot is not null")
+    return found.select("host", F.coalesce(F.nullif(inner, F.lit("")), "largest").alias("slot"), "marked") \
+        .where("slot is not null")
 
 
-def main_text(html: str | None, slot: str | None) -> str:
+def main_text(html: str | None, slot: str | None, marked: frozenset[str] = frozenset()) -> str:
     """The text blocks in a page's slot, or in the whole page where it has no such element."""
-    blocks = [(path.split("/"), text) for path, text, _ in parse(html).blocks]
+    blocks = [(path.split("/"), text, linked) for path, text, linked in parse(html).blocks]
     outer = slot.split("/") if slot else []
-    if not any(path[:len(outer)] == outer for path, _ in blocks):
+    if not any(path[:len(outer)] == outer for path, _, _ in blocks):
         outer = []
-    return "\n\n".join(text for path, text in blocks
-                       if path[:len(outer)] == outer and not any(map(is_aside, path[len(outer):])))
+    size, links = Counter(), Counter()
+    for path, text, linked in blocks:
+        for outside in _paths("/".join(path)):
+            size[outside] += len(text)
+            links[outside] += linked
+
+    def serves_other_ends(path: list[str], at: int) -> bool:
+        tag, *names = path[at].split(".")
+        if tag in ASIDE or tag in UNSEEN:
+            return True
+        words = ASIDE_WORDS & set(names)
+        # An article's own header holds its title.
+        if len(outer) > 2 or any(around.split(".")[0] in MAIN for around in path[:at]):
+            words -= {"header"}
+        whole = "/".join(path[:at + 1])
+        return bool(words) and (not outer or whole in marked or 2 * links[whole] > size[whole])
+
+    return "\n\n".join(text for path, text, _ in blocks if path[:len(outer)] == outer
+                       and not any(serves_other_ends(path, at) for at in range(len(outer), len(path))))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -176,12 +203,12 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     hosts = pages.select("host").distinct().join(slots, "host", "left").checkpoint()
 
     def make(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        texts = [main_text(html, slot) for html, slot in
-                 zip(batch.column("html").to_pylist(), batch.column("slot").to_pylist())]
+        texts = [main_text(html, slot, frozenset(marked or ())) for html, slot, marked in
+                 zip(*(batch.column(c).to_pylist() for c in ("html", "slot", "marked")))]
         yield pa.record_batch({"page_id": batch.column("page_id"), "url": batch.column("url"),
                                "text": pa.array(texts, pa.string()), "n_chars": pa.array(map(len, texts), pa.int64())})
 
-    return map_batches(join_checked(pages, hosts, "host").select("page_id", "url", "html", "slot"),
+    return map_batches(join_checked(pages, hosts, "host").select("page_id", "url", "html", "slot", "marked"),
                        "page_id long, url string, text string, n_chars long", make)
 
 

@@ -253,6 +253,18 @@ def test_a_teaser_does_not_replace_the_story(spark):
         assert row.text.startswith(f"The story of day {row.page_id} is long and has many words")
 
 
+def test_a_class_alone_removes_nothing_of_an_article(spark):
+    # Made-up pages; only the first has a section on related work.
+    page = ("<html><body><article><header class=entry-header><h1>Title {i}</h1></header><div class=article-header>Intro</div>"
+            "<p>The story has many words</p>{more}<div class=share>Tell others</div></article></body></html>")
+    more = "<div class=related-work>Earlier studies</div><div class=related-links><a href=x>Other stories</a></div>"
+    rows = [(i, "http://a.example/x", page.replace("{i}", str(i)).replace("{more}", "" if i else more)) for i in range(4)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text.split("\n\n") for r in page_text.extract_pages(pages).collect()}
+    assert got[0] == ["Title 0", "Intro", "The story has many words", "Earlier studies"]
+    assert got[1] == ["Title 1", "Intro", "The story has many words"]
+
+
 def test_fingerprints_of_equal_and_empty_texts(docs):
     prints = fingerprints.fingerprint_columns(docs, {"text": "print"}, {"same": ("text", "text")}).collect()
     own = {r.doc_id: r.print for r in prints}
