@@ -67,12 +67,13 @@ def _weight(shingles: str) -> Column:
 
 def _anchors(items: DataFrame) -> DataFrame:
     """``item_id, item, fingerprint, n_words, anchor, at``: the item's anchors and their word positions."""
-    items = items.select("item_id", words_of(F.col("text")).alias("words")).where("size(words) > 0")
+    items = items.select("item_id", words_of(F.col("text")).alias("words")).where("size(words) > 0") \
+        .distinct()  # copies of a row would add up in the weights below
     items = _with_shingles(items, F.col("words"), "item").withColumn("fingerprint", _simhash("item")) \
         .withColumn("n_words", F.size("words")).withColumn("weight", _weight("item")) \
         .withColumn("length", F.least("n_words", F.lit(WORDS)))
     rows = items.select("*", F.posexplode("item").alias("rank", "shingle"))
-    heavier = Window.partitionBy("item_id", "item").orderBy(F.desc(F.length("shingle")), "rank") \
+    heavier = Window.partitionBy("item_id", "words").orderBy(F.desc(F.length("shingle")), "rank") \
         .rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("before", F.coalesce(F.sum(F.length("shingle")).over(heavier), F.lit(0)))
     places = F.expr(f"filter(sequence(0, n_words - 1), i -> array_join(slice(words, i + 1, {WORDS}), ' ') = shingle)")

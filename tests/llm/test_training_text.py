@@ -110,6 +110,13 @@ def test_benchmark_passages(spark):
     assert {r.doc_id for r in decontaminate.drop_leaks(docs, items).collect()} == {3, 5, 6}
 
 
+def test_repeated_benchmark_rows_keep_all_anchors(spark):
+    text = " ".join(words(40, 11))
+    once, often = (decontaminate._anchors(spark.createDataFrame([(1, text)] * n, "item_id long, text string"))
+                   .select("anchor", "at").collect() for n in (1, 5))
+    assert len(once) > 1 and sorted(once) == sorted(often)
+
+
 def test_permutations_are_bijective():
     for size in (1, 2, 10, 97, 1000):
         assert sorted(pseudonyms.permute(i, size, b"k", "t") for i in range(size)) == list(range(size))
