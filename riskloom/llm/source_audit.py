@@ -43,7 +43,10 @@ def distinct_texts(docs: DataFrame) -> DataFrame:
 
 
 def term_counts(texts: DataFrame) -> DataFrame:
-    """``lang, source, term, count, documents`` from distinct texts: occurrences, and documents that hold the term."""
+    """``lang, source, term, count, documents`` from distinct texts: occurrences, and documents that hold the term.
+
+    Tasks add up what they read, so a term still has several rows to be summed.
+    """
     ship_library_with_tasks()
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,7 +69,20 @@ def term_counts(texts: DataFrame) -> DataFrame:
         yield from counted(held)
 
     out = texts.mapInArrow(partial, "lang string, source string, term string, count long, documents long")
-    return out.groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("documents").alias("documents"))
+    return out
+
+
+def common_terms(counts: DataFrame, min_documents: int) -> DataFrame:
+    """``lang, source, term, count, in_lang`` of the terms that ``min_documents`` documents of their language hold.
+
+    All rows of a term meet in one partition, so the many rare terms go without being stored or moved again.
+    """
+    term = Window.partitionBy("lang", "term")
+    return counts.repartition("lang", "term").groupBy("lang", "term", "source") \
+        .agg(F.sum("count").alias("count"), F.sum("documents").alias("documents")) \
+        .select("lang", "source", "term", "count", F.sum("count").over(term).alias("in_lang"),
+                F.sum("documents").over(term).alias("documents")) \
+        .where(F.col("documents") >= min_documents).drop("documents")
 
 
 def counted(held: dict) -> Iterator[pa.RecordBatch]:
@@ -104,11 +120,9 @@ def audit_sources(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_terms
     ``rank`` counts from the highest value, ties by item.  Null columns count
     as empty text, and documents without terms still make their source occur.
     """
-    counts = stored(term_counts(distinct_texts(docs)))
-    by_term = counts.groupBy("lang", "term").agg(F.sum("count").alias("in_lang"), F.sum("documents").alias("documents")) \
-        .where(F.col("documents") >= min_documents).drop("documents")
-    kept = stored(counts.drop("documents").join(by_term, ["lang", "term"]))
-    langs = by_term.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("in_lang").alias("lang_total"))
+    kept = stored(common_terms(term_counts(distinct_texts(docs)), min_documents))
+    langs = kept.select("lang", "term", "in_lang").distinct().groupBy("lang").agg(
+        F.count("*").alias("terms"), F.sum("in_lang").alias("lang_total"))
     groups = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")]).distinct() \
         .join(kept.groupBy("lang", "source").agg(F.sum("count").alias("total")), ["lang", "source"], "left") \
         .join(langs, "lang", "left").na.fill(0)
