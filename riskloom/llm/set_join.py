@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.components import connected_components
@@ -27,66 +27,68 @@ from riskloom.session import join_checked, ship_library_with_tasks
 
 PERCENT = 85
 WORDS = 4
-COUNTER_BITS = 20
 LOAD = 250_000
+#: Shingle hashes below this, a third of all, come first in every set's order.
+FIRST_HASHES = (1 << 64) // 3
 #: Sizes whose ratio is at least PERCENT differ by one block at most.
 BLOCK_RATIO = 0.84
 
 
-def frequency_levels(docs: DataFrame, words: int) -> np.ndarray:
-    """Roughly how common shingles are: the binary logarithm of a count for each of 2**COUNTER_BITS hash buckets.
+def _listed(docs: DataFrame, words: int) -> DataFrame:
+    """The shingles under which each set may be indexed: ``set_id, size, spare, token``.
 
-    The table has a fixed size.  It only decides which shingles a set is listed
-    under, so buckets shared by several shingles cost time, never results.
+    A set of n shingles shares at least PERCENT % of them with any similar
+    set.  In any order of shingles, the two therefore have one in common among
+    the others plus one, the set's prefix.  Only shingles that can be in a
+    prefix are listed; ``spare`` says how many more there are.
     """
-    ship_library_with_tasks()
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
-        for batch in batches:
-            for sets in shingle_sets(batch.column("text"), words):
-                total += np.bincount(buckets(sets.hashes), minlength=len(total))
-        used = np.flatnonzero(total)
-        yield pa.record_batch({"bucket": pa.array(used.astype(np.int32)), "n": pa.array(total[used])})
-
-    counts = docs.select("text").mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(
-        F.floor(F.log2(F.sum("n"))).cast("byte").alias("level")).toPandas()
-    levels = np.zeros(1 << COUNTER_BITS, dtype=np.uint8)
-    levels[counts["bucket"]] = counts["level"]
-    return levels
-
+    def rows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for sets in shingle_sets(batch.column("text"), words):
+            size = np.diff(sets.starts)
+            owner = np.repeat(np.arange(len(size)), size)
+            prefix = size - (PERCENT * size + 99) // 100 + 1
+            listed = np.maximum(prefix, np.bincount(owner, sets.hashes < FIRST_HASHES, len(size)).astype(np.int64))
+            chosen = np.arange(len(owner)) - sets.starts[owner] < listed[owner]
+            owner = owner[chosen]
+            yield pa.record_batch({
+                "set_id": pa.array(set_ids(sets)[owner]), "size": pa.array(size[owner].astype(np.int32)),
+                "spare": pa.array((listed - prefix)[owner].astype(np.int32)),
+                "token": pa.array(sets.hashes[chosen].view(np.int64))})
 
-def buckets(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+    return map_batches(docs.select("text"), "set_id long, size int, spare int, token long", rows)
 
 
-def size_block(sizes: np.ndarray) -> np.ndarray:
-    return np.floor(np.log(np.maximum(sizes, 1)) / -np.log(BLOCK_RATIO)).astype(np.int64)
+def set_ids(sets: ShingleSets) -> np.ndarray:
+    return totals(mix(sets.hashes), sets.starts).view(np.int64)
 
 
-def index_keys(sets: ShingleSets, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The index blocks of each set, as keys and the n + 1 offsets of the sets' own ones.
+def index_blocks(listed: DataFrame) -> DataFrame:
+    """``set_id, token, block``: the index blocks in which each set looks for partners.
 
-    A set of n shingles shares at least PERCENT % of them with any similar
-    set, so the two have one in common among the others plus one, rarest
-    first.  A set at position i of its order shares at most n - i shingles from
-    there on; partners too large for that are in blocks that it skips.
+    Prefixes hold the rarest listed shingles; those of a single set can't lead
+    to a partner.  A token's sets are cut into blocks by size.  A set at
+    position i of its order shares at most size - i shingles from there on, so
+    it skips the block of larger sets unless that is enough for them.
     """
-    sizes = np.diff(sets.starts)
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    order = np.lexsort((levels[buckets(sets.hashes)], owner))
-    place = np.arange(len(order)) - sets.starts[owner]
-    listed = place < (sizes - (PERCENT * sizes + 99) // 100 + 1)[owner]
-    token, owner, place = sets.hashes[order][listed], owner[listed], place[listed]
-    size = sizes[owner]
-    largest = (100 + PERCENT) * (size - place) // PERCENT - size
-    own = size_block(size)
-    again = size_block(largest) > own
-    block = np.concatenate([own, own[again] + 1]).astype(np.uint64)
-    keys = mix(np.concatenate([token, token[again]]) ^ mix(block + np.uint64(1)))
-    owner = np.concatenate([owner, owner[again]])
-    order = np.argsort(owner, kind="stable")
-    return keys[order].view(np.int64), np.searchsorted(owner[order], np.arange(len(sizes) + 1))
+    token, own = Window.partitionBy("token"), Window.partitionBy("set_id")
+    later = F.expr(f"token < 0 or token >= {FIRST_HASHES}")
+    shared = listed.select("*", F.count("*").over(token).alias("common"), F.min("set_id").over(token).alias("least"),
+                           F.max("set_id").over(token).alias("most")).where("least <> most").drop("least", "most").distinct()
+    ranked = shared.select("*", F.count("*").over(own).alias("shared"),
+                           F.row_number().over(own.orderBy(later, "common", "token")).alias("place"))
+    prefix = ranked.where("place <= shared - spare")
+    # Before the shared shingles stand those of this set alone: prefix + spare - shared of them.  Without spare ones,
+    # some of them may come later and don't count.
+    length = F.col("size") - F.ceil(F.col("size") * PERCENT / 100) + 1
+    alone = F.when(F.col("spare") > 0, length + F.col("spare") - F.col("shared")).otherwise(0)
+    left = F.col("size") - (alone + F.col("place") - 1)
+    largest = F.floor(left * (100 + PERCENT) / PERCENT) - F.col("size")
+    first, last = _size_block(F.col("size")), _size_block(F.greatest(F.col("size"), largest))
+    return prefix.select("set_id", "token", F.explode(F.sequence(first, last)).alias("block"))
+
+
+def _size_block(size: Column) -> Column:
+    return F.floor(F.log(size) / -np.log(BLOCK_RATIO))
 
 
 def similar_documents(docs: DataFrame, words: int = WORDS) -> DataFrame:
@@ -99,50 +101,44 @@ def similar_documents(docs: DataFrame, words: int = WORDS) -> DataFrame:
     Equal sets are compared once.  Columns other than ``doc_id`` (unique, never
     null) and ``text`` are ignored.
     """
-    docs = docs.select("doc_id", "text")
-    levels = docs.sparkSession.sparkContext.broadcast(frequency_levels(docs, words))
-
-    def index(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def sizes(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for sets in shingle_sets(batch.column("text"), words):
-            keys, starts = index_keys(sets, levels.value)
-            yield pa.record_batch({
-                "doc_id": batch.column("doc_id").slice(sets.first, sets.last - sets.first),
-                "n_shingles": pa.array(np.diff(sets.starts).astype(np.int64)),
-                "set_hash": pa.array(totals(mix(sets.hashes), sets.starts).view(np.int64)),
-                "keys": pa.ListArray.from_arrays(starts.astype(np.int32), pa.array(keys))})
-
-    indexed = map_batches(docs, "doc_id long, n_shingles long, set_hash long, keys array<long>", index).checkpoint()
-    same = ["set_hash", "n_shingles"]
-    classes = indexed.where("n_shingles > 0").groupBy(*same).agg(
-        F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.min_by("keys", "doc_id").alias("keys")).checkpoint()
-    clusters = connected_components(_meetings(classes))
-    compared = _compare(join_checked(docs.withColumnRenamed("doc_id", "id"), _dealt(clusters, classes).checkpoint(), "id"),
+            yield pa.record_batch({"doc_id": batch.column("doc_id").slice(sets.first, sets.last - sets.first),
+                                   "n_shingles": pa.array(np.diff(sets.starts).astype(np.int64)),
+                                   "set_id": pa.array(set_ids(sets))})
+
+    docs = docs.select("doc_id", "text")
+    members = map_batches(docs, "doc_id long, n_shingles long, set_id long", sizes).checkpoint()
+    classes = members.where("n_shingles > 0").groupBy("set_id").agg(
+        F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("n_shingles").alias("n_shingles")).checkpoint()
+    clusters = connected_components(_meetings(index_blocks(_listed(docs, words)).checkpoint())) \
+        .withColumnRenamed("id", "set_id").join(classes, "set_id").drop("set_id")
+    compared = _compare(join_checked(docs.withColumnRenamed("doc_id", "id"), _dealt(clusters).checkpoint(), "id"),
                         words).checkpoint()
     merged = connected_components(compared.where("id <> root").select(F.col("id").alias("a"), F.col("root").alias("b")))
     links = compared.groupBy("id").agg(F.sum("links").alias("links"))
-    found = classes.drop("keys").join(merged, "id", "left").join(links, "id", "left").select(
-        *same, F.coalesce("component", "id").alias("root"),
+    found = classes.drop("n_shingles").join(merged, "id", "left").join(links, "id", "left").select(
+        "set_id", F.coalesce("component", "id").alias("root"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
-    return indexed.drop("keys").join(found, same, "left").select(
+    return members.join(found, "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"),
         F.coalesce("links", F.lit(0)).alias("n_links"))
 
 
-def _meetings(classes: DataFrame) -> DataFrame:
+def _meetings(blocks: DataFrame) -> DataFrame:
     """Links from each set to the smallest id in every index block that it shares with others."""
-    keys = classes.select(F.col("id").alias("a"), F.explode("keys").alias("key"))
-    blocks = keys.groupBy("key").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return keys.join(blocks, "key").where("a <> b").select("a", "b")
+    heads = blocks.groupBy("token", "block").agg(F.min("set_id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return blocks.join(heads, ["token", "block"]).where("set_id <> b").select(F.col("set_id").alias("a"), "b")
 
 
-def _dealt(clusters: DataFrame, classes: DataFrame) -> DataFrame:
+def _dealt(clusters: DataFrame) -> DataFrame:
     """Deal clusters to tasks of about LOAD shingles: ``id, task, part, own, copies``.
 
     Small clusters share a task.  A large one is cut into parts, every two of
     which meet in a task.  ``own`` marks the one task in which a part's sets
     are also counted as links of each other.
     """
-    sized = clusters.join(classes.select("id", "copies", (F.col("n_shingles") + 50).alias("load")), "id")
+    sized = clusters.select("id", "component", "copies", (F.col("n_shingles") + 50).alias("load"))
     sizes = sized.groupBy("component").agg(F.sum("load").alias("total")) \
         .withColumn("parts", F.ceil(F.col("total") / LOAD).cast("int")).checkpoint()
     sized = join_checked(sized, sizes, "component").withColumn("part", F.expr("cast(pmod(xxhash64(id), parts) as int)"))
