@@ -19,7 +19,8 @@ from riskloom.llm.shingles import ShingleSets, minima, mix, shingle_sets
 from riskloom.llm.tables import map_batches
 
 SIZE = 128
-BAND_ROWS = 4
+BANDS = 25
+BAND_ROWS = 5
 WORDS = 5
 
 
@@ -67,11 +68,12 @@ def fingerprint_columns(df: DataFrame, texts: dict[str, str], likeness: dict[str
 def fingerprint_groups(docs: DataFrame, words: int = WORDS) -> DataFrame:
     """``doc_id, n_shingles, component_id``: groups of documents with a Jaccard similarity of 0.8 or more.
 
-    Pairs are proposed by 32 bands of four minima, joined in Spark, and
-    confirmed on full shingle sets.  Texts without words are linked with nothing.
+    Pairs are proposed by 25 bands of five minima, joined in Spark, and
+    confirmed on full shingle sets.  A pair at exactly 0.8 shares a band with a
+    probability above 0.9999.  Texts without words are linked with nothing.
     """
     def sign(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        return signature_rows(batch, words, universal_signature, BAND_ROWS)
+        return signature_rows(batch, words, lambda sets: universal_signature(sets, BANDS * BAND_ROWS), BAND_ROWS)
 
     docs = docs.select("doc_id", "text")
     signed = map_batches(docs, "doc_id long, n_shingles long, set_hash long, bands array<long>", sign)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.components import connected_components
-from riskloom.llm.shingles import shingle_sets
+from riskloom.llm.shingles import band_keys, mix, shingle_sets, totals
 from riskloom.session import join_checked, ship_library_with_tasks
 
 BLOCK = 1000
@@ -135,7 +135,6 @@ def shared_counts(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def signature_rows(batch: pa.RecordBatch, k: int, sign, rows: int) -> Iterator[pa.RecordBatch]:
     """Signature columns of a batch of ``doc_id`` and ``text``; ``sign`` turns shingle sets into a matrix."""
-    from riskloom.llm.shingles import band_keys, mix, totals
     ids = batch.column("doc_id")
     for sets in shingle_sets(batch.column("text"), k):
         keys = band_keys(sign(sets), rows)
