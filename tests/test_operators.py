@@ -32,10 +32,13 @@ def test_kaplan_meier_eight_rows(eight):
         assert rows[t]["at_risk"] == n and rows[t]["survival"] == pytest.approx(s)
 
 
-def test_greenwood_band_brackets_curve(eight):
-    band = survival.greenwood_band(survival.kaplan_meier(eight)).collect()
-    for r in band:
-        assert r["lower"] <= r["survival"] <= r["upper"]
+def test_greenwood_band_of_eight_rows(eight):
+    band = {r["time"]: (r["lower"], r["upper"]) for r in survival.greenwood_band(survival.kaplan_meier(eight)).collect()}
+    want = {0.0: (1.0, 1.0), 30.0: (0.314807, 0.930898), 60.0: (0.195496, 0.852254), 90.0: (0.195496, 0.852254),
+            120.0: (0.06603, 0.734225), 180.0: (0.009584, 0.572736)}
+    assert set(band) == set(want)
+    for t, limits in want.items():
+        assert band[t] == pytest.approx(limits, abs=1e-5)
 
 
 def test_cox_gradients_eight_rows(eight):
