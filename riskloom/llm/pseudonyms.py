@@ -139,6 +139,12 @@ def _date(found: str, key: bytes) -> str | None:
     return f"{first:02d}{mark}{second:02d}{mark}{new.year}"
 
 
+#: International dialling codes of one and two digits; all others have three.
+COUNTRY_CODE = re.compile("1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|...")
+#: Areas 001 to 899 without 666.
+SSN_AREAS = 898
+
+
 def _ip(found: str, key: bytes) -> str | None:
     parts = [int(p) for p in found.split(".")]
     if max(parts) > 255:
@@ -149,7 +155,12 @@ def _ip(found: str, key: bytes) -> str | None:
 def _ssn(found: str, key: bytes) -> str | None:
     if found[:3] in ("000", "666") or found[0] == "9" or found[4:6] == "00" or found[7:] == "0000":
         return None
-    return _laid_out(found, _by_class(found.replace("-", ""), key, "ssn", (DIGITS,)))
+    # Number all valid values, so that a pseudonym is one of them.
+    area, group, serial = int(found[:3]), int(found[4:6]), int(found[7:])
+    number = ((area - 1 - (area > 666)) * 99 + group - 1) * 9999 + serial - 1
+    number, serial = divmod(permute(number, SSN_AREAS * 99 * 9999, key, "ssn"), 9999)
+    area, group = divmod(number, 99)
+    return f"{area + 1 + (area >= 665):03d}-{group + 1:02d}-{serial + 1:04d}"
 
 
 def _card(found: str, key: bytes) -> str | None:
@@ -164,8 +175,9 @@ def _phone(found: str, key: bytes) -> str | None:
     digits = re.sub(r"\D", "", found)
     if not 10 <= len(digits) <= 15:
         return None
-    # The last ten digits are the number; what stands before them is a country code and stays.
-    return _laid_out(found, digits[:-10] + _by_class(digits[-10:], key, "phone", (DIGITS,)))
+    # The country code stays.  Without a plus sign, what stands before the last ten digits counts as one.
+    code = COUNTRY_CODE.match(digits).end() if found.lstrip("( ").startswith("+") else len(digits) - 10
+    return _laid_out(found, digits[:code] + _by_class(digits[code:], key, "phone", (DIGITS,)))
 
 
 RULES: dict[str, Callable[[str, bytes], str | None]] = {
