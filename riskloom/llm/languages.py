@@ -5,8 +5,8 @@ vocabulary.  The probability of a word is the sum, over all ways to cut it
 into pieces, of the product of their probabilities; a forward pass over the
 word's bytes finds it.  A text's score is the product over its words.
 
-Words are runs of letters in lower case, with a leading space, cut after 32
-bytes.  Every single byte is a piece, so no word is impossible.
+Words are runs of letters and their marks in lower case, with a leading space.
+Every single byte is a piece, so no word is impossible.
 """
 
 from __future__ import annotations
@@ -26,13 +26,16 @@ from riskloom.llm.shingles import mix, slices, text_buffers, word_hashes
 from riskloom.llm.tables import map_batches, read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-WIDTH = 32
-LONGEST = 10
+#: Longer words aren't learned from; texts are scored with all their words.
+LONGEST_LEARNED = 32
+#: Bytes after which probabilities are scaled, so that long words don't vanish.
+SCALED_EVERY = 16
 SAMPLE_PER_LANGUAGE = 800
 ROUNDS = 3
 CACHED_WORDS = 1_000_000
 UNDETERMINED = "und"
 
+#: The bytes of words in texts whose other characters have become spaces.
 LETTERS = np.zeros(256, dtype=bool)
 LETTERS[97:123] = LETTERS[128:] = True
 
@@ -41,8 +44,8 @@ def read_pieces(path: str) -> list[bytes]:
     """The vocabulary's pieces made of letters with at most one leading space, and all single bytes."""
     with open(path, "rb") as lines:
         pieces = {base64.b64decode(line.split()[0]).lower() for line in lines if line.strip()}
-    short = {p for p in pieces if len(p) <= LONGEST and LETTERS[list(p.removeprefix(b" "))].all() and p != b" "}
-    return sorted(short | {bytes([b]) for b in range(256)})
+    words = {p for p in pieces if LETTERS[list(p.removeprefix(b" "))].all() and p != b" "}
+    return sorted(words | {bytes([b]) for b in range(256)})
 
 
 class PieceModel:
@@ -50,11 +53,12 @@ class PieceModel:
 
     def __init__(self, pieces: list[bytes], languages: list[str]):
         self.languages = languages
-        padded = np.zeros((len(pieces), LONGEST), dtype=np.uint8)
+        self.longest = max(map(len, pieces))
+        padded = np.zeros((len(pieces), self.longest), dtype=np.uint8)
         for i, piece in enumerate(pieces):
             padded[i, :len(piece)] = list(piece)
         sizes = np.array([len(p) for p in pieces])
-        keys = _span_keys(padded, LONGEST)[np.arange(len(pieces)), 0, sizes - 1]
+        keys = _span_keys(padded, self.longest)[np.arange(len(pieces)), 0, sizes - 1]
         self.order = np.argsort(keys)
         self.keys = keys[self.order]
         start = np.where(sizes == 1, 1e-4, 1.0)[:, None] * np.ones(len(languages))
@@ -67,56 +71,78 @@ class PieceModel:
 
     def lattice(self, words: np.ndarray) -> np.ndarray:
         """The piece that starts at each byte with each length, for a matrix of zero-padded words."""
-        keys = _span_keys(words, LONGEST)
+        keys = _span_keys(words, min(self.longest, words.shape[1]))
         place = np.searchsorted(self.keys, keys).clip(0, len(self.keys) - 1)
         return np.where(self.keys[place] == keys, self.order[place], len(self.keys))
 
-    def forward(self, lattice: np.ndarray) -> np.ndarray:
-        """The probability of reaching every byte, summed over segmentations, per word and language."""
+    def steps(self, lattice: np.ndarray, start: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """The sizes of pieces that start at a byte, with the words that have one and the piece."""
+        for size in range(1, min(lattice.shape[2], lattice.shape[1] - start) + 1):
+            piece = lattice[:, start, size - 1]
+            rows = np.flatnonzero(piece < len(self.keys))
+            if len(rows):
+                yield size, rows, piece[rows]
+
+    def forward(self, lattice: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The probability of reaching every byte, summed over segmentations, per word and language.
+
+        It is scaled; the second array has the logarithms of the factors by byte.
+        """
         n, width, _ = lattice.shape
         reach = np.zeros((width + 1, n, self.chances.shape[1]))
         reach[0] = 1
+        scale = np.zeros(reach.shape)
         for start in range(width):
-            for size in range(1, min(LONGEST, width - start) + 1):
-                reach[start + size] += reach[start] * self.chances[lattice[:, start, size - 1]]
-        return reach
-
-    def word_scores(self, words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Log probability per word and language."""
-        out = np.empty((len(words), len(self.languages)))
-        order = np.argsort(lengths, kind="stable")
-        for part in np.array_split(order, max(1, len(order) // 1000)):
-            if len(part):
-                width = int(lengths[part].max())
-                reach = self.forward(self.lattice(words[part, :width]))
-                out[part] = np.log(reach[lengths[part], np.arange(len(part))])
+            if start % SCALED_EVERY == 0 and start:
+                # Padding is never reached; it keeps its zeros.
+                factor = np.where(reach[start] > 0, reach[start], 1.0)
+                reach[start:start + lattice.shape[2]] /= factor
+                scale[start:] += np.log(factor)
+            for size, rows, piece in self.steps(lattice, start):
+                reach[start + size, rows] += reach[start, rows] * self.chances[piece]
+        return reach, scale
+
+    def word_scores(self, data: np.ndarray, start: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Log probability per word and language, for words of ``data`` given by start and length."""
+        out = np.empty((len(start), len(self.languages)))
+        for part, words in _parts(data, start, lengths):
+            reach, scale = self.forward(self.lattice(words))
+            at = lengths[part] + 1, np.arange(len(part))
+            out[part] = np.log(reach[at]) + scale[at]
         return out
 
-    def expected_counts(self, words: np.ndarray, lengths: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    def expected_counts(self, data: np.ndarray, start: np.ndarray, lengths: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """How often each piece occurs in the words, weighted over all segmentations; ``counts`` per word and language."""
         total = np.zeros_like(self.chances)
-        order = np.argsort(lengths, kind="stable")
-        for part in np.array_split(order, max(1, len(order) // 1000)):
-            if not len(part):
-                continue
-            width = int(lengths[part].max())
-            lattice = self.lattice(words[part, :width])
-            reach = self.forward(lattice)
+        for part, words in _parts(data, start, lengths):
+            lattice = self.lattice(words)
+            reach, scale = self.forward(lattice)
+            reach *= np.exp(scale)
             rest = np.zeros_like(reach)
-            rest[lengths[part], np.arange(len(part))] = 1
-            for start in range(width - 1, -1, -1):
-                for size in range(1, min(LONGEST, width - start) + 1):
-                    rest[start] += rest[start + size] * self.chances[lattice[:, start, size - 1]]
+            rest[lengths[part] + 1, np.arange(len(part))] = 1
+            for at in range(words.shape[1] - 1, -1, -1):
+                for size, rows, piece in self.steps(lattice, at):
+                    rest[at, rows] += rest[at + size, rows] * self.chances[piece]
             weight = counts[part] / rest[0]
-            for start in range(width):
-                for size in range(1, min(LONGEST, width - start) + 1):
-                    piece = lattice[:, start, size - 1]
-                    used = reach[start] * self.chances[piece] * rest[start + size] * weight
+            for at in range(words.shape[1]):
+                for size, rows, piece in self.steps(lattice, at):
+                    used = reach[at, rows] * self.chances[piece] * rest[at + size, rows] * weight[rows]
                     for language in range(used.shape[1]):
                         total[:, language] += np.bincount(piece, used[:, language], len(total))
         return total[:-1]
 
 
+def _parts(data: np.ndarray, start: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Up to 1000 words of similar length, fewer where they are long: their numbers, and their bytes as padded rows."""
+    order, first = np.argsort(lengths, kind="stable"), 0
+    while first < len(order):
+        last = min(first + 1000, len(order))
+        while last > first + 1 and lengths[order[last - 1]] * (last - first) > 64_000:
+            last = first + max(1, (last - first) // 2)
+        yield order[first:last], _word_matrix(data, start[order[first:last]], lengths[order[first:last]])
+        first = last
+
+
 def _span_keys(words: np.ndarray, longest: int) -> np.ndarray:
     """A 64-bit key for every span of up to ``longest`` bytes, by word, start and length - 1.
 
@@ -137,28 +163,14 @@ def _span_keys(words: np.ndarray, longest: int) -> np.ndarray:
 
 
 def _lowered(texts: pa.Array) -> pa.Array:
-    return pc.utf8_lower(texts.cast(pa.large_string()).fill_null(""))
-
-
-def _words(data: np.ndarray, offsets: np.ndarray):
-    """Hash, text number, padded bytes' start and length of every word, cut after WIDTH bytes."""
-    hashes, text, start, end = word_hashes(data, offsets, LETTERS)
-    long = end - start > WIDTH
-    if long.any():
-        pieces = [(s, min(s + WIDTH, e), t) for s, e, t in zip(start[long], end[long], text[long])
-                  for s in range(s, e, WIDTH)]
-        s, e, t = np.array(pieces).T
-        own = np.array([hash(data[a:b].tobytes()) for a, b in zip(s, e)], dtype=np.int64).view(np.uint64)
-        hashes, text = np.concatenate([hashes[~long], own]), np.concatenate([text[~long], t])
-        start, end = np.concatenate([start[~long], s]), np.concatenate([end[~long], e])
-    return hashes, text, start, end - start
+    """Texts in lower case, with a space for all that is neither a letter nor a mark on one."""
+    return pc.replace_substring_regex(pc.utf8_lower(texts.cast(pa.large_string()).fill_null("")), r"[^\p{L}\p{M}]+", " ")
 
 
 def _word_matrix(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
     """Words with a leading space as rows of bytes, padded with zeros."""
-    place = np.arange(WIDTH)
-    padded = np.concatenate([data, np.zeros(WIDTH, np.uint8)])
-    letters = np.where(place < length[:, None], padded[start[:, None] + place], 0)
+    place = np.arange(length.max(initial=0))
+    letters = np.where(place < length[:, None], data[np.minimum(start[:, None] + place, len(data) - 1)], 0)
     return np.concatenate([np.full((len(start), 1), 32), letters], axis=1).astype(np.uint8)
 
 
@@ -169,7 +181,9 @@ def word_counts(docs: DataFrame) -> DataFrame:
         langs = batch.column("lang").to_pandas().to_numpy()
         for first, last in slices(offsets):
             own = data[offsets[first]:offsets[last]]
-            hashes, text, start, length = _words(own, offsets[first:last + 1] - offsets[first])
+            hashes, text, start, end = word_hashes(own, offsets[first:last + 1] - offsets[first], LETTERS)
+            short = end - start <= LONGEST_LEARNED
+            hashes, text, start, length = hashes[short], text[short], start[short], (end - start)[short]
             names, code = np.unique(langs[first:last].astype(str), return_inverse=True)
             key = mix(hashes) + code[text].astype(np.uint64)
             _, at, n = np.unique(key, return_index=True, return_counts=True)
@@ -202,9 +216,8 @@ def train(docs: DataFrame, vocabulary: str, per_language: int = SAMPLE_PER_LANGU
         table = table.reindex(columns=languages, fill_value=0)
         lengths = np.array([len(w) for w in table.index])
         data = np.frombuffer(b"".join(table.index), dtype=np.uint8)
-        words = _word_matrix(data, np.cumsum(lengths) - lengths, lengths)
         for _ in range(ROUNDS):
-            model.set_counts(model.expected_counts(words, lengths + 1, table.to_numpy(dtype=float)))
+            model.set_counts(model.expected_counts(data, np.cumsum(lengths) - lengths, lengths, table.to_numpy(dtype=float)))
     return model
 
 
@@ -228,7 +241,7 @@ def label(docs: DataFrame, model: PieceModel) -> DataFrame:
         if len(new := np.flatnonzero(rows < 0)):
             rows[new] = len(known) + np.arange(len(new))
             known.update(zip(distinct[new].tolist(), rows[new].tolist()))
-            scores.append(model.word_scores(_word_matrix(data, start[at[new]], length[at[new]]), length[at[new]] + 1))
+            scores.append(model.word_scores(data, start[at[new]], length[at[new]]))
             if len(scores) > 1 and len(scores[-2]) < 4 * len(scores[-1]) or len(scores) > 20:
                 scores[:] = [np.concatenate(scores)]
         return (scores[0] if len(scores) == 1 else np.concatenate(scores))[rows][code]
@@ -238,24 +251,24 @@ def label(docs: DataFrame, model: PieceModel) -> DataFrame:
         best, share = np.full(batch.num_rows, len(languages) - 1), np.zeros(batch.num_rows)
         for first, last in slices(offsets) if model.languages else ():
             own = data[offsets[first]:offsets[last]]
-            hashes, text, start, length = _words(own, offsets[first:last + 1] - offsets[first])
+            hashes, text, start, end = word_hashes(own, offsets[first:last + 1] - offsets[first], LETTERS)
             if len(hashes):
-                by_word = look_up(own, hashes, start, length)
+                by_word = look_up(own, hashes, start, end - start)
                 total = np.stack([np.bincount(text, column, last - first) for column in by_word.T], axis=1)
                 n = np.bincount(text, minlength=last - first)
                 mean = (total - total.max(axis=1, keepdims=True)) / np.maximum(n, 1)[:, None]
                 best[first:last] = np.where(n > 0, total.argmax(axis=1), len(languages) - 1)
                 share[first:last] = np.where(n > 0, 1 / np.exp(mean).sum(axis=1), 0)
-        lettered = batch.column("lettered").to_numpy(zero_copy_only=False).astype(bool)
+        texts = batch.column("text").cast(pa.large_string()).fill_null("")
+        lettered = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
         yield pa.record_batch({c: batch.column(c) for c in kept} | {
             "lang_pred": pa.array(languages[np.where(lettered, best, len(languages) - 1)], pa.string()),
             "score": pa.array(np.where(lettered, share, 0.0))})
 
-    docs = docs.drop("lang_pred", "score", "lettered")
+    docs = docs.drop("lang_pred", "score")
     kept = docs.columns
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return map_batches(docs.select("*", lettered), f"{fields}, lang_pred string, score double", make)
+    return map_batches(docs, f"{fields}, lang_pred string, score double", make)
 
 
 def is_held_out(doc_id: Column) -> Column:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -135,6 +137,23 @@ def test_pseudonyms_keep_their_format():
     assert pseudonyms.pseudonymise(text, b"other")[0] != new
 
 
+def test_phone_and_security_numbers_stay_valid():
+    # Made-up numbers.
+    for number, code in {"+33 1 23 45 67 89": "+33 ", "+45 12 34 56 78": "+45 ", "+1 (743) 555-3824": "+1 (",
+                         "+353 1 234 5678": "+353 "}.items():
+        new, count = pseudonyms.pseudonymise(number, b"key")
+        assert count == 1 and new != number and new.startswith(code)
+        assert re.sub("[0-9]", "9", new) == re.sub("[0-9]", "9", number)
+    rng, found = random.Random(1), set()
+    valid = {f"{rng.choice([1, 665, 667, 899, rng.randint(1, 665)]):03d}-{rng.randint(1, 99):02d}-{rng.randint(1, 9999):04d}"
+             for _ in range(500)}
+    for number in valid:
+        new, count = pseudonyms.pseudonymise(number, b"key")
+        assert count == 1 and pseudonyms.pseudonymise(new, b"key")[1] == 1
+        found.add(new)
+    assert len(found) == len(valid)
+
+
 def test_pseudonyms_of_values_beside_other_numbers():
     # Made-up personal data; the card and account numbers only have valid check digits.
     card, account, phone = "4111111111111111", "AT61 1904 3002 3457 3201", "743-555-3824"
@@ -222,9 +241,27 @@ def test_variable_packing_shrinks_sequences_to_their_contents():
 def test_word_probability_sums_all_segmentations():
     model = languages.PieceModel([b" ", b"a", b"b", b"ab", b" a"], ["x"])
     model.chances = np.array([[.2], [.3], [.1], [.25], [.15], [0.]])
-    word = np.frombuffer(b" ab", np.uint8)[None, :]
+    word = np.frombuffer(b"ab", np.uint8)
     want = .2 * .3 * .1 + .2 * .25 + .15 * .1
-    assert np.isclose(np.exp(model.word_scores(word, np.array([3]))[0, 0]), want)
+    assert np.isclose(np.exp(model.word_scores(word, np.array([0]), np.array([2]))[0, 0]), want)
+
+
+def test_long_words_are_scored_whole():
+    pieces = [bytes([b]) for b in b" ab"] + [b"ab" * 12, b"aba", b" a"]
+    model = languages.PieceModel(pieces, ["x", "y"])
+    chances = np.array([[.2, .1], [.01, .3], [.02, .1], [1e-9, .2], [.1, .1], [.3, .2]])
+    model.chances = np.vstack([chances, np.zeros(2)])
+    texts = [b"ab" * n for n in (1, 7, 40, 300)]
+    starts, lengths = np.cumsum([0] + [len(t) for t in texts[:-1]]), np.array([len(t) for t in texts])
+    got = model.word_scores(np.frombuffer(b"".join(texts), np.uint8), starts, lengths)
+    for text, row in zip(texts, got):
+        for language in (0, 1):
+            word, reach = b" " + text, [Fraction(1)]
+            for end in range(1, len(word) + 1):
+                reach.append(sum(reach[end - len(p)] * Fraction(c[language]) for p, c in zip(pieces, chances)
+                                 if word[max(0, end - len(p)):end] == p))
+            last = reach[-1]
+            assert row[language] == pytest.approx(math.log(last.numerator) - math.log(last.denominator), rel=1e-9)
 
 
 def test_languages_of_odd_texts(spark):
