@@ -8,7 +8,9 @@ shares with an item is at least 0.8 of the weight of both together.
 1. Of each item, the heaviest shingles that make up more than a fifth of its
    weight are anchors: no leak can miss all of them.
 2. Where a document has an anchor, the window that lies like the item around
-   it, and is as long, gets a SimHash fingerprint.
+   it, and is as long, gets a SimHash fingerprint.  If it is no leak, words may
+   have been added or cut before the anchor; all windows that lie up to a
+   SHIFT-th of the item's length off are then tried as well.
 3. Fingerprints are cut into RADIUS + 1 blocks.  Two that differ in at most
    RADIUS bits agree in one block, so a join on blocks finds them all.
 4. The shared weight of the remaining pairs is computed in full.
@@ -28,6 +30,8 @@ WORDS = 5
 SIMILARITY = 0.8
 RADIUS = 19
 ANCHORS_PER_PASS = 1_000_000
+#: With a ninth of the words added before an anchor, a window of the item's length can't be more than 0.8 alike.
+SHIFT = 8
 
 
 def words_of(text: Column) -> Column:
@@ -87,21 +91,51 @@ def _hash_at(position: str, length: int) -> Column:
     return F.xxhash64(*[F.get("words", F.col(position) + i) for i in range(length)])
 
 
-def _windows(docs: DataFrame, anchors: DataFrame, length: int) -> DataFrame:
-    """``doc_id, start, anchor, passage``: item-sized windows around the anchors of ``length`` words."""
+def _regions(docs: DataFrame, anchors: DataFrame, length: int) -> DataFrame:
+    """``doc_id, start, anchor, n_words, lead, region`` around the anchors of ``length`` words.
+
+    ``start`` is where the item would begin.  The region begins ``lead`` words
+    before it and ends as far behind the item's end.
+    """
     docs = docs.select("doc_id", words_of(F.col("text")).alias("words"))
     # An outer explode: for an inner one Spark adds filters that split every text again.
     places = docs.select("doc_id", "words", F.posexplode_outer("words").alias("position", "word"))
     hits = places.withColumn("anchor", _hash_at("position", length)).join(F.broadcast(anchors), "anchor")
     start = F.greatest(F.col("position") - F.col("at"), F.lit(0))
-    return hits.select("doc_id", start.alias("start"), "anchor", F.array_join(
-        F.slice("words", start + 1, F.col("n_words")), " ").alias("passage")).distinct()
+    room = F.ceil(F.col("n_words") / SHIFT).cast("int")
+    return hits.withColumn("start", start).withColumn("lead", F.least(room, "start")).select(
+        "doc_id", "start", "anchor", "n_words", "lead", F.array_join(
+            F.slice("words", F.col("start") - F.col("lead") + 1, F.col("lead") + F.col("n_words") + room), " ")
+        .alias("region")).distinct()
+
+
+def _windows(regions: DataFrame, first: Column, last: Column) -> DataFrame:
+    """``doc_id, start, anchor, passage``: the item-sized windows that begin ``first`` to ``last`` words into a region."""
+    return regions.withColumn("words", F.split("region", " ")).withColumn("shift", F.explode(F.sequence(first, last))) \
+        .select("doc_id", (F.col("start") - F.col("lead") + F.col("shift")).alias("start"), "anchor",
+                F.array_join(F.slice("words", F.col("shift") + 1, F.col("n_words")), " ").alias("passage")).distinct()
+
+
+def _leaks(windows: DataFrame, anchors: DataFrame) -> DataFrame:
+    """``doc_id, item_id, best``: the similarity of each document's best window, and minus its start."""
+    passages = _with_shingles(windows.groupBy("passage").agg(F.collect_set("anchor").alias("anchors")),
+                              F.split("passage", " "), "found").withColumn("print", _simhash("found"))
+    blocks = passages.select("passage", "found", "print", F.explode("anchors").alias("anchor")) \
+        .select("*", F.explode(_blocks("print")).alias("block"))
+    known = anchors.select("item_id", "item", "fingerprint", "anchor").distinct() \
+        .select("*", F.explode(_blocks("fingerprint")).alias("block"))
+    pairs = blocks.join(known, ["anchor", "block"]).where(F.expr(f"bit_count(print ^ fingerprint) <= {RADIUS}")) \
+        .select("passage", "found", "item_id", "item").distinct()
+    similarity = _weight("array_intersect(found, item)") / _weight("array_union(found, item)")
+    leaks = pairs.select("passage", "item_id", similarity.alias("similarity")).where(F.col("similarity") >= SIMILARITY)
+    return windows.select("doc_id", "start", "passage").distinct().join(leaks, "passage") \
+        .groupBy("doc_id", "item_id").agg(F.max(F.struct("similarity", (-F.col("start")).alias("minus"))).alias("best"))
 
 
 def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``doc_id, item_id, start, similarity``: one row per document and item that it holds.
 
-    ``start`` is the word at which the most similar window begins.  Null and
+    ``start`` is the word at which the window found begins.  Null and
     empty texts match nothing; equal items are reported under each item_id.
     """
     anchors = _anchors(items).checkpoint()
@@ -113,22 +147,18 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     if not passes:
         return docs.select("doc_id").join(items.select("item_id"), F.lit(False)).select(
             "doc_id", "item_id", F.lit(0).alias("start"), F.lit(0.0).alias("similarity"))
-    windows = reduce(DataFrame.union, [_windows(docs, near.where(
+    regions = reduce(DataFrame.union, [_regions(docs, near.where(
         (F.col("length") == length) & (F.expr(f"pmod(anchor, {of})") == part)).drop("length"), length)
         for length, part, of in passes]).checkpoint()
-    passages = _with_shingles(windows.select("passage", "anchor").distinct(), F.split("passage", " "), "found") \
-        .withColumn("print", _simhash("found"))
-    blocks = passages.select("*", F.explode(_blocks("print")).alias("block"))
-    known = anchors.select("item_id", "item", "fingerprint", "anchor").distinct() \
-        .select("*", F.explode(_blocks("fingerprint")).alias("block"))
-    pairs = blocks.join(known, ["anchor", "block"]).where(F.expr(f"bit_count(print ^ fingerprint) <= {RADIUS}")) \
-        .select("passage", "found", "item_id", "item").distinct()
-    similarity = _weight("array_intersect(found, item)") / _weight("array_union(found, item)")
-    leaks = pairs.select("passage", "item_id", similarity.alias("similarity")).where(F.col("similarity") >= SIMILARITY)
-    best = F.max(F.struct("similarity", -F.col("start"))).alias("best")
-    return windows.select("doc_id", "start", "passage").distinct().join(leaks, "passage") \
-        .groupBy("doc_id", "item_id").agg(best) \
-        .select("doc_id", "item_id", (-F.col("best.col2")).alias("start"), "best.similarity")
+    aligned = _leaks(_windows(regions, F.col("lead"), F.col("lead")), anchors).checkpoint()
+    # Anchors of items that are found already need no other windows.
+    owners = anchors.select("anchor", "item_id", "n_words").distinct()
+    rest = regions.join(owners, ["anchor", "n_words"]).join(aligned, ["doc_id", "item_id"], "left_anti") \
+        .select(*regions.columns).distinct()
+    last = F.greatest(F.size(F.split("region", " ")) - F.col("n_words"), F.lit(0))
+    shifted = _leaks(_windows(rest, F.lit(0), last), anchors)
+    return aligned.union(shifted).select(
+        "doc_id", "item_id", (-F.col("best.minus")).alias("start"), "best.similarity")
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
