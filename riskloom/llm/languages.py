@@ -58,7 +58,7 @@ class PieceModel:
         for i, piece in enumerate(pieces):
             padded[i, :len(piece)] = list(piece)
         sizes = np.array([len(p) for p in pieces])
-        keys = _span_keys(padded, self.longest)[np.arange(len(pieces)), 0, sizes - 1]
+        keys = _span_keys(padded, self.longest, starts=1)[np.arange(len(pieces)), 0, sizes - 1]
         self.order = np.argsort(keys)
         self.keys = keys[self.order]
         start = np.where(sizes == 1, 1e-4, 1.0)[:, None] * np.ones(len(languages))
@@ -143,14 +143,16 @@ def _parts(data: np.ndarray, start: np.ndarray, lengths: np.ndarray) -> Iterator
         first = last
 
 
-def _span_keys(words: np.ndarray, longest: int) -> np.ndarray:
+def _span_keys(words: np.ndarray, longest: int, starts: int | None = None) -> np.ndarray:
     """A 64-bit key for every span of up to ``longest`` bytes, by word, start and length - 1.
 
+    With ``starts``, only spans from the first so many bytes get one.
+
     Spans that reach into the padding get key 0, which no piece has.
     """
     n, width = words.shape
-    keys = np.zeros((n, width, longest), dtype=np.uint64)
-    for start in range(width):
+    keys = np.zeros((n, starts or width, longest), dtype=np.uint64)
+    for start in range(keys.shape[1]):
         key = np.zeros(n, dtype=np.uint64)
         inside = np.ones(n, dtype=bool)
         for size in range(1, min(longest, width - start) + 1):
