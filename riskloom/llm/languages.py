@@ -146,9 +146,8 @@ def _parts(data: np.ndarray, start: np.ndarray, lengths: np.ndarray) -> Iterator
 def _span_keys(words: np.ndarray, longest: int, starts: int | None = None) -> np.ndarray:
     """A 64-bit key for every span of up to ``longest`` bytes, by word, start and length - 1.
 
-    With ``starts``, only spans from the first so many bytes get one.
-
-    Spans that reach into the padding get key 0, which no piece has.
+    With ``starts``, only spans from the first so many bytes get one.  Spans
+    that reach into the padding get key 0, which no piece has.
     """
     n, width = words.shape
     keys = np.zeros((n, starts or width, longest), dtype=np.uint64)
