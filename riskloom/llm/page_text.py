@@ -1,33 +1,38 @@
-"""Main text of web pages, by deducing each host's page template.
+"""Main text of web pages, by deducing each host's page templates.
 
-1. Every page is read as markup tokens.  A token is an element with its path,
-   such as ``html/body/nav/ul``.
+1. Every page is read as tokens.  A token is an element with its path, such as
+   ``html/body/nav/ul``, or a block of text with the path it stands at.
 2. Tokens of one host that occur equally often on each of its pages have the
-   same occurrence vector and form an equivalence class.  Classes that occur
-   once a page are the template's frame; others repeat inside its slots.
-3. Frame tokens nest by their paths.  The slot of the main text is the
-   innermost ``article`` or ``main`` of the frame that holds over half of the
-   text around it, else the innermost element with over half of the host's
-   text.  Text inside links doesn't count.
-4. What remains in that slot, without elements that serve other ends (menus,
-   forms, adverts, comments and the like), is the page's text.  A class or id
-   alone removes nothing there: the element must also be on most of the host's
-   pages or hold mostly links.
+   same occurrence vector and form an equivalence class.  A class is valid on
+   more than a quarter of the host's pages, so a host may have several layouts.
+3. Elements of valid classes that occur once a page frame the template and nest
+   by their paths.  A text in a class with such elements belongs to the template
+   if its own element does: a notice on every page of a layout, say.  One among
+   repeated elements, such as an article's paragraphs, fills a slot.  Where the
+   texts of a class make up half of a page, the pages are copies of each other,
+   and their text is kept.
+4. Between these tokens lie the slots.  The main text is in the innermost
+   ``article`` or ``main`` of the frame with over half of the text around it;
+   without one, in the innermost element with nearly all of the text.  Text
+   inside links doesn't count.  Headings and paragraphs beside it belong to it.
+5. Elements that serve other ends (menus, forms, adverts, comments and the like)
+   are left out.  A class or id alone removes nothing from the main text: the
+   element must also be part of the frame or hold mostly links.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.tables import map_batches, read_table
-from riskloom.session import join_checked
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong "
@@ -37,10 +42,17 @@ ASIDE = frozenset("nav footer aside form button select textarea menu dialog".spl
 #: Words in an element's class or id that mark it as something other than main text.
 ASIDE_WORDS = frozenset("nav navbar menu breadcrumb breadcrumbs header masthead footer sidebar aside cookie cookies "
                         "consent notice banner popup modal ad ads advert adverts advertisement promo sponsor sponsored "
-                        "comment comments disqus replies share social related newsletter subscribe search login".split())
+                        "comment comments disqus replies reviews share social related newsletter subscribe search login".split())
 #: An element that ends an open one of the same kind, since authors leave these unclosed.
 SELF_ENDING = frozenset("p li dt dd tr td th option".split())
 MAIN = frozenset({"article", "main"})
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that belong to the main text when they stand beside it.
+BESIDE = HEADINGS | frozenset("p header hgroup blockquote figure figcaption pre".split())
+#: Fewest pages on which a repeated text can be told from a coincidence.
+REPEATS = 3
+#: Most template tokens that are sent to every executor (16 bytes each).
+BROADCAST_TOKENS = 2_000_000
 
 
 class PageParser(HTMLParser):
@@ -109,85 +121,121 @@ def _paths(path: str) -> Iterator[str]:
         path = path.rpartition("/")[0]
 
 
+def token_key(path: str, text: str = "") -> int:
+    """A token as a signed 64-bit number."""
+    return xxhash.xxh3_64_intdigest(f"{path}\n{text}") - (1 << 63)
+
+
+PAGE = token_key("")
+
+
+def page_tokens(html: str | None) -> Iterator[tuple[int, bool, int, int]]:
+    """``(token, is_text, times, characters outside links)`` for the whole page, its elements and its texts."""
+    parser = parse(html)
+    chars, texts = Counter(), Counter()
+    for path, text, linked in parser.blocks:
+        if not any(map(is_aside, path.split("/"))):
+            size = max(0, len(text) - linked)
+            chars[""] += size
+            texts[path, text] += 1
+            for outer in _paths(path):
+                chars[outer] += size
+    yield PAGE, False, 1, chars[""]
+    for path, times in parser.tokens.items():
+        yield token_key(path), False, times, chars[path]
+    for (path, text), times in texts.items():
+        yield token_key(path, text), True, times, times * len(text)
+
+
 def token_vectors(pages: DataFrame) -> DataFrame:
-    """``host, token, vector, pages, total, chars``: each markup token's occurrences on a host's pages.
+    """``host, token, is_text, vector, pages, total, chars``: each token's occurrences on a host's pages.
 
     ``vector`` is a digest of (page, count) pairs: equal for tokens that occur
-    equally often on every page.  ``chars`` is the text within it outside links.
+    equally often on every page.  Texts on too few pages to repeat are left out.
     """
     def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        rows = []
-        for host, page, html in zip(*(batch.column(c).to_pylist() for c in ("host", "page_id", "html"))):
-            parser, chars = parse(html), Counter()
-            for path, text, linked in parser.blocks:
-                if not any(map(is_aside, path.split("/"))):
-                    for outer in _paths(path):
-                        chars[outer] += max(0, len(text) - linked)
-            rows += [(host, page, token, n, chars[token]) for token, n in parser.tokens.items()]
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["host", "page_id", "token", "n", "chars"])
+        rows = [(host, page, *token) for host, page, html in
+                zip(*(batch.column(c).to_pylist() for c in ("host", "page_id", "html"))) for token in page_tokens(html)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)],
+                                         ["host", "page_id", "token", "is_text", "n", "chars"])
 
     counted = map_batches(pages.select("host", F.coalesce("page_id", F.lit(0)).alias("page_id"), "html"),
-                          "host string, page_id long, token string, n long, chars long", count)
-    return counted.groupBy("host", "token").agg(
+                          "host string, page_id long, token long, is_text boolean, n long, chars long", count)
+    return counted.groupBy("host", "token", "is_text").agg(
         F.bit_xor(F.xxhash64("page_id", "n")).alias("vector"), F.count("*").alias("pages"),
-        F.sum("n").alias("total"), F.sum("chars").alias("chars"))
+        F.sum("n").alias("total"), F.sum("chars").alias("chars")).where(f"not is_text or pages >= {REPEATS}")
 
 
-def main_slots(vectors: DataFrame) -> DataFrame:
-    """``host, slot, marked``: the path of the element that holds each host's main text.
+def templates(vectors: DataFrame) -> DataFrame:
+    """``host, frame, repeated``: each host's template.
 
-    ``marked`` are the paths on most of the host's pages whose names speak of other ends.
+    ``frame`` maps the elements that frame it to their characters on an average
+    page, and ``repeated`` lists its texts.  Both are bounded by the size of a
+    page, as every token is on more than a quarter of the host's pages.
     """
-    classes = vectors.groupBy("host", "vector", "pages", "total").agg(
-        F.max("chars").alias("most"), F.collect_list(F.struct("token", "chars")).alias("members"))
-    # Only elements that occur once on a page can frame it; a class is valid on more than half of the host's pages.
-    host = classes.groupBy("host").agg(F.max("pages").alias("host_pages"), F.max("most").alias("text"))
-    common = classes.join(host, "host").where("2 * pages > host_pages") \
-        .select("host", "text", (F.col("total") == F.col("pages")).alias("once"), F.inline("members"))
-    tag = F.substring_index(F.substring_index("token", "/", -1), ".", 1)
-    depth = F.size(F.split("token", "/"))
-    names = F.split(F.substring_index("token", "/", -1), r"\.")
-    found = common.groupBy("host").agg(
-        F.first("text").alias("text"),
-        F.array_sort(F.collect_list(F.when(F.col("once") & tag.isin(*MAIN),
-                                           F.struct(depth.alias("depth"), "token", "chars")))).alias("named"),
-        F.max_by("token", F.when(F.col("once") & (2 * F.col("chars") > F.col("text")),
-                                 F.struct(depth, "chars", "token"))).alias("largest"),
-        F.collect_set(F.when(F.arrays_overlap(names, F.array(*map(F.lit, sorted(ASIDE_WORDS)))), F.col("token"))).alias("marked"))
-    # From the outermost inwards, so a teaser never replaces the story beside it.
-    inner = F.expr("aggregate(named, named_struct('token', '', 'chars', text), (slot, x) -> "
-                   "if((slot.token = '' or startswith(x.token, slot.token || '/')) and 2 * x.chars > slot.chars, "
-                   "named_struct('token', x.token, 'chars', x.chars), slot)).token")
-    return found.select("host", F.coalesce(F.nullif(inner, F.lit("")), "largest").alias("slot"), "marked") \
-        .where("slot is not null")
-
-
-def main_text(html: str | None, slot: str | None, marked: frozenset[str] = frozenset()) -> str:
-    """The text blocks in a page's slot, or in the whole page where it has no such element."""
-    blocks = [(path.split("/"), text, linked) for path, text, linked in parse(html).blocks]
+    hosts = vectors.where(F.col("token") == PAGE).select(
+        "host", F.col("pages").alias("host_pages"), (F.col("chars") / F.col("pages")).alias("page_chars"))
+    classes = vectors.where("total = pages").join(hosts, "host") \
+        .where("4 * pages > host_pages and (pages > 1 or host_pages = 1)") \
+        .withColumn("chars", F.col("chars") / F.col("pages")) \
+        .groupBy("host", "vector", "pages", "page_chars").agg(
+            F.collect_list(F.expr("if(is_text, null, struct(token, chars))")).alias("elements"),
+            F.collect_list(F.expr("if(is_text, token, null)")).alias("texts"),
+            F.sum(F.expr("if(is_text, chars, 0)")).alias("text_chars"))
+    framed = F.when((F.size("elements") > 0) & (2 * F.col("text_chars") < F.col("page_chars")), F.col("texts"))
+    return classes.groupBy("host").agg(
+        F.map_from_entries(F.flatten(F.collect_list("elements"))).alias("frame"),
+        F.flatten(F.collect_list(framed)).alias("repeated"))
+
+
+def main_slot(elements: Iterable[str], frame: dict[int, float]) -> str:
+    """The path of the element that holds a page's main text; empty for the whole page.
+
+    ``elements`` are the page's paths, outer ones first.
+    """
+    slot, size, named = "", frame.get(PAGE, 0), False
+    for path in elements:
+        chars = frame.get(token_key(path), 0)
+        main = path.rpartition("/")[2].split(".")[0] in MAIN
+        if path.startswith(f"{slot}/" if slot else "") and (2 * chars > size if main else not named and 5 * chars > 4 * size):
+            slot, size, named = path, chars, named or main
+    return slot
+
+
+def main_text(html: str | None, frame: dict[int, float], repeated: frozenset[int] = frozenset()) -> str:
+    """A page's main text, given its host's template."""
+    parser = parse(html)
+    slot = main_slot(parser.tokens, frame)
     outer = slot.split("/") if slot else []
-    if not any(path[:len(outer)] == outer for path, _, _ in blocks):
-        outer = []
     size, links = Counter(), Counter()
-    for path, text, linked in blocks:
-        for outside in _paths("/".join(path)):
+    for path, text, linked in parser.blocks:
+        for outside in _paths(path):
             size[outside] += len(text)
             links[outside] += linked
 
-    def serves_other_ends(path: list[str], at: int) -> bool:
-        tag, *names = path[at].split(".")
-        if tag in ASIDE or tag in UNSEEN:
+    def serves_other_ends(path: list[str], tags: list[str], at: int) -> bool:
+        in_main = not MAIN.isdisjoint(tags[:at])
+        if tags[at] in ASIDE or tags[at] in UNSEEN or tags[at] == "header" and not in_main and tags[at - 1:at] in ([], ["body"]):
             return True
-        words = ASIDE_WORDS & set(names)
+        words = ASIDE_WORDS.intersection(path[at].split(".")[1:])
         # An article's own header holds its title.
-        if len(outer) > 2 or any(around.split(".")[0] in MAIN for around in path[:at]):
+        if in_main or len(outer) > 2:
             words -= {"header"}
         whole = "/".join(path[:at + 1])
-        return bool(words) and (not outer or whole in marked or 2 * links[whole] > size[whole])
+        return bool(words) and (len(outer) <= 2 or token_key(whole) in frame or 2 * links[whole] > size[whole])
+
+    def belongs(block: str, text: str) -> bool:
+        path = block.split("/") if block else []
+        tags = [token.split(".")[0] for token in path]
+        shared = next((i for i, (a, b) in enumerate(zip(path, outer)) if a != b), min(len(path), len(outer)))
+        if shared < len(outer):
+            beside = tags[shared:]
+            if not beside or not BESIDE.issuperset(beside) or "header" in beside and HEADINGS.isdisjoint(beside):
+                return False
+        return not any(serves_other_ends(path, tags, at) for at in range(shared, len(path))) \
+            and not (token_key(block) in frame and token_key(block, text) in repeated)
 
-    return "\n\n".join(text for path, text, _ in blocks if path[:len(outer)] == outer
-                       and not any(serves_other_ends(path, at) for at in range(len(outer), len(path))))
+    return "\n\n".join(text for path, text, _ in parser.blocks if belongs(path, text))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -195,20 +243,21 @@ def extract_pages(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, white space within a block is one space,
     and blocks are joined by an empty line.  Pages without a url share one
-    template; a null or empty page has the empty text.
+    host; a null or empty page has the empty text.
     """
     host = F.coalesce(F.regexp_extract(F.lower("url"), r"^[a-z]+://([^/:?#]+)", 1), F.lit(""))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
-    slots = main_slots(token_vectors(pages)).checkpoint()
-    hosts = pages.select("host").distinct().join(slots, "host", "left").checkpoint()
+    hosts = templates(token_vectors(pages).checkpoint()).checkpoint()
+    tokens = hosts.agg(F.sum(1 + F.size("frame") + F.size("repeated"))).first()[0] or 0
 
     def make(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        texts = [main_text(html, slot, frozenset(marked or ())) for html, slot, marked in
-                 zip(*(batch.column(c).to_pylist() for c in ("html", "slot", "marked")))]
+        texts = [main_text(html, dict(frame or ()), frozenset(repeated or ())) for html, frame, repeated in
+                 zip(*(batch.column(c).to_pylist() for c in ("html", "frame", "repeated")))]
         yield pa.record_batch({"page_id": batch.column("page_id"), "url": batch.column("url"),
                                "text": pa.array(texts, pa.string()), "n_chars": pa.array(map(len, texts), pa.int64())})
 
-    return map_batches(join_checked(pages, hosts, "host").select("page_id", "url", "html", "slot", "marked"),
+    found = pages.join(F.broadcast(hosts) if tokens <= BROADCAST_TOKENS else hosts, "host", "left")
+    return map_batches(found.select("page_id", "url", "html", "frame", "repeated"),
                        "page_id long, url string, text string, n_chars long", make)
 
 
