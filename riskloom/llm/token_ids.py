@@ -13,7 +13,7 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = 50256
 
-_encodings: dict[str, object] = {}
+_encodings: dict[int, object] = {}
 
 
 class Segment(NamedTuple):
@@ -36,9 +36,10 @@ def read_ranks(path: str) -> dict[bytes, int]:
 def encode(texts: pa.Array, ranks: dict[bytes, int]) -> list[np.ndarray]:
     """The ids of every text, closed by END_OF_TEXT; none for a null or empty text."""
     import tiktoken
-    encoding = _encodings.get("own")
+    key = hash(tuple(ranks.items()))
+    encoding = _encodings.get(key)
     if encoding is None:
-        encoding = _encodings["own"] = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        encoding = _encodings[key] = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
     return [np.array(encoding.encode_ordinary(text) + [END_OF_TEXT] if text else [], dtype=np.uint16)
             for text in texts.to_pylist()]
 

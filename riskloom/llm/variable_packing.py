@@ -1,13 +1,15 @@
 """Best-fit packing into sequences of several permitted lengths.
 
 Documents go, longest first, into the open sequence with the least room that
-holds them.  Where none does, a new one opens with the length that costs least
-per token, given what is left to fill it.  In the end each sequence shrinks to
-the shortest permitted length that holds its contents.
+holds them.  Where none does, a new one opens.  Its length is the one that costs
+least per token once the documents still to come have filled it, so lengths
+follow from the sizes at hand.  In the end each sequence shrinks to the shortest
+permitted length that holds its contents.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -28,17 +30,28 @@ def cost(length: int) -> float:
     return SEQUENCE_COST + length + length * length / ATTENTION_SCALE
 
 
+def filled(falling: list[int], at: int, length: int) -> int:
+    """Tokens in a sequence of ``length`` that takes segment ``at`` and then the longest later ones that fit.
+
+    ``falling`` holds the negative sizes of all segments, longest first.
+    """
+    room = length
+    while at < len(falling):
+        room += falling[at]
+        at = bisect_left(falling, -room, at + 1)
+    return length - room
+
+
 def pack_segments(segments: list[Segment], lengths: tuple[int, ...]) -> list[tuple[int, list[Segment]]]:
     """``(capacity, segments)`` of every sequence; ``segments`` are sorted by falling size."""
     lengths = tuple(sorted(lengths))
-    tree, bins, left = CapacityTree(lengths[-1]), [], sum(s.size for s in segments)
-    for segment in segments:
+    tree, bins, falling = CapacityTree(lengths[-1]), [], [-s.size for s in segments]
+    for at, segment in enumerate(segments):
         room, number = tree.take(segment.size) or (0, len(bins))
         if number == len(bins):
-            room = min((n for n in lengths if n >= segment.size), key=lambda n: cost(n) / min(n, left))
+            room = min((n for n in lengths if n >= segment.size), key=lambda n: cost(n) / filled(falling, at, n))
             bins.append([])
         bins[number].append(segment)
-        left -= segment.size
         tree.add(room - segment.size, number)
     return [(next(n for n in lengths if n >= sum(s.size for s in own)), own) for own in bins]
 
