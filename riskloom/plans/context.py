@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import is_default
 from riskloom.operators import decisions, features, splits, trees
-from riskloom.schema import FEATURES
+from riskloom.schema import FEATURES, FEED_COLUMNS
 from riskloom.session import stored
 from riskloom.sources import feed, models
 
@@ -24,17 +24,20 @@ class LoanData:
     """Lazily derived tables over one data folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str, persist: bool = False,
-                 current_path: str | None = None, cut: bool = False):
+                 current_path: str | None = None, cut: bool = False, columns: list[str] | None = None):
         """``current_path`` points at a current applications table written by
         ``load_applications``; jobs then skip re-deriving it from the feed.
         ``persist`` keeps reused frames in memory and on disk for the
         lifetime of this object's frames (off by default, so that many jobs in
-        one session do not pile up cached copies)."""
+        one session do not pile up cached copies).  ``columns`` are those that
+        the job needs of current applications: only they are read and stored.
+        By default that is all but the applicants' notes."""
         self.spark = spark
         self.data_dir = data_dir
         self._persist = persist
         self._current_path = current_path
         self._cut = cut
+        self._columns = columns or [c for c in FEED_COLUMNS if c != "applicant_note"]
 
     def _checkpoint(self, df: DataFrame) -> DataFrame:
         """With ``cut``, write ``df`` to the shared checkpoint folder and read it
@@ -51,8 +54,8 @@ class LoanData:
     @cached_property
     def current(self) -> DataFrame:
         if self._current_path:
-            return self.spark.read.parquet(self._current_path)
-        return self._checkpoint(self._keep(feed.current_applications(self.raw_feed)))
+            return self.spark.read.parquet(self._current_path).select(*self._columns)
+        return self._checkpoint(self._keep(feed.current_applications(self.raw_feed).select(*self._columns)))
 
     @cached_property
     def features(self) -> DataFrame:

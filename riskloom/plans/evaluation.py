@@ -101,7 +101,7 @@ def roc_auc_by_employment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rules_cv_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule-score AUC on the resolved rows of each of five stratified folds."""
-    data = LoanData(spark, data_dir, cut=True)
+    data = LoanData(spark, data_dir, cut=True, columns=["applicant_id", "actual_outcome", "rule_based_score"])
     folds = splits.stratified_folds(data.current)
     rows = (data.current.filter(~F.col("actual_outcome").eqNullSafe("ongoing")
                                 & F.col("rule_based_score").isNotNull())

@@ -16,6 +16,9 @@ from riskloom.session import run_dir
 from riskloom.sources import csv_uploads, feed, models
 from riskloom.sources.keyed_store import KeyedStore
 
+#: Days merged into the stored table before it is rewritten as a whole.
+COMPACT_EVERY = 30
+
 
 def validate_applications(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """Rows and applicants breaking each data-quality rule; breaking rows go to a quarantine table."""
@@ -79,10 +82,21 @@ def upsert_applications(spark: SparkSession, data_dir: str, store_root: str | No
         names = spark.createDataFrame(list(pending.items()), "_day date, batch string")
         recent = raw.filter(day >= F.lit(min(pending)))
         store.merge_all(feed.normalise(recent).withColumn("_day", day).join(F.broadcast(names), "_day").drop("_day"))
-        store.compact()
+        store.compact(least=COMPACT_EVERY)
     return store.read()
 
 
+def application_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every version of each application with its time span, so that past decisions can be reproduced.
+
+    The history is written to ``output``, a new folder; by default one under
+    the shared folder.
+    """
+    output = output or run_dir(spark, "application_history")
+    feed.application_versions(feed.feed_from_dir(spark, data_dir)).write.parquet(output)
+    return spark.read.parquet(output)
+
+
 def model_store_roundtrip(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store every frozen model as files, read them back and return their nodes."""
     root = root or run_dir(spark, "model_store")

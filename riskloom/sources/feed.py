@@ -9,7 +9,7 @@ values normalised.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import nan_to_null, normalise_category, normalise_state
@@ -85,6 +85,23 @@ def current_applications(feed: DataFrame) -> DataFrame:
     return latest_per_key(normalise(feed))
 
 
+def application_versions(feed: DataFrame) -> DataFrame:
+    """Every version of each application with the time span in which it was the latest known.
+
+    A version holds from ``valid_from`` up to, but not at, ``valid_to``, which
+    is NULL on the latest.  ``changed_columns`` names what differs from the
+    version before.  Copies of a record count once.
+    """
+    values = [c for c in FEED_COLUMNS if c not in ("applicant_id", "received_at")]
+    records = normalise(feed.dropDuplicates(["applicant_id", "received_at"]))
+    in_turn = Window.partitionBy("applicant_id").orderBy("received_at")
+    changed = F.array_compact(F.array(*[
+        F.when(F.col("_before").isNotNull() & ~F.col(c).eqNullSafe(F.col(f"_before.{c}")), F.lit(c)) for c in values]))
+    return records.withColumn("_before", F.lag(F.struct(*values)).over(in_turn)).select(
+        "applicant_id", F.row_number().over(in_turn).alias("version"), F.col("received_at").alias("valid_from"),
+        F.lead("received_at").over(in_turn).alias("valid_to"), changed.alias("changed_columns"), *values)
+
+
 def load_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current applications computed from the feed in ``data_dir``."""
     return current_applications(feed_from_dir(spark, data_dir))

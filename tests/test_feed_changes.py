@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import metrics
 from riskloom.plans import eda, ingest, prepare
+from riskloom.plans.context import LoanData
 from riskloom.sources import csv_uploads, feed
 from tests.conftest import data_dir
 
@@ -52,3 +53,9 @@ def test_auc_keeps_groups_without_scores(spark):
     df = spark.createDataFrame([("a", 1, 2.0), ("a", 0, 1.0), ("b", 1, None), (None, 0, 1.0)], "g string, y int, risk double")
     got = {r.g: (r.p, r.q, r.auc) for r in metrics.roc_auc(df, "y", "risk", ["g"]).collect()}
     assert got == {"a": (1, 1, 1.0), "b": (0, 0, None), None: (0, 1, None)}
+
+
+def test_jobs_read_only_the_columns_they_need(spark):
+    plan = LoanData(spark, data_dir(), columns=["applicant_id", "loan_amount"]).current._jdf.queryExecution().executedPlan().toString()
+    columns = re.search(r"ReadSchema: struct<([^>]*)>", plan)[1].split(",")
+    assert {c.split(":")[0] for c in columns} == {"applicant_id", "loan_amount", "received_at"}
