@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.plans import explain
 from riskloom.plans.context import LoanData
 from riskloom.schema import FEATURES, FEED_SCHEMA, MODELS_SCHEMA, NODES_SCHEMA
+from tests.conftest import data_dir
 
 #: 0.1, plus -0.4 below a loan of 1000 and 0.2 from there on, plus 0.5 below 2 documents and -0.1 from there on.
 #: A fourth of the training weight had the large loans, and half had few documents.
@@ -109,3 +110,10 @@ def test_reasons_of_the_riskiest_defaulter(spark, folder, tested):
     assert [r.direction for r in rows[:2]] == ["increases risk" if parts[f] > 0 else "decreases risk" for f in order[:2]]
     score = explain.riskiest_defaulter_for(LoanData(spark, folder, cut=True)).first()
     assert (score.margin, score.hazard_ratio) == pytest.approx((margin[who], math.exp(margin[who])))
+
+
+def test_a_waterfall_is_built_without_moving_attributions(spark, capsys):
+    explain.waterfall_terms(spark, data_dir()).explain()
+    plan = capsys.readouterr().out
+    explained = plan[:plan.index("MapInPandas")]
+    assert not any(step in explained for step in ("Window", "Sort ", "hashpartitioning"))
