@@ -1,9 +1,8 @@
 """A stored table merged by key, where the row with the greatest order value wins.
 
-Layout under ``root``: ``batches/batch=<id>/`` holds each applied batch
-(already reduced to one row per key) and doubles as the commit record, since
-a batch counts only once its write job has committed (``_SUCCESS``).  The
-current table is the latest row per key over all committed batches, so
+Layout under ``root``: ``batches/batch=<id>/`` holds each applied batch and
+doubles as the commit record, since a batch counts only once its write job
+has committed (``_SUCCESS``).  The current table is the latest row per key over all committed batches, so
 merging is idempotent (re-applying a committed batch is skipped, and a
 re-written batch yields the same rows) and order-independent (latest-wins is
 commutative).  ``compact`` folds committed batches into a new base version.
@@ -59,15 +58,16 @@ class KeyedStore:
 
         A batch counts once it is marked, after the write.  A stopped run may
         leave files of unmarked batches; their rows are written again later, and
-        the latest record per key is the same with either copy.
+        the latest record per key is the same with either copy.  For the same
+        reason a key may have several rows in a batch: reading merges them, so
+        the rows are shuffled only once here.
         """
-        reduced = latest_per_key(rows.select(*self.schema.fieldNames(), "batch"), [*self.keys, "batch"], self.order)
-        reduced = reduced.hint("rebalance", "batch").persist()
-        reduced.write.mode("append").partitionBy("batch").parquet(os.path.join(self.root, "batches"))
-        for row in reduced.select("batch").distinct().collect():
+        batches = rows.select(*self.schema.fieldNames(), "batch").hint("rebalance", "batch").persist()
+        batches.write.mode("append").partitionBy("batch").parquet(os.path.join(self.root, "batches"))
+        for row in batches.select("batch").distinct().collect():
             fs, mark = _fs(self.spark, os.path.join(self._batch_path(row["batch"]), "_SUCCESS"))
             fs.create(mark).close()
-        reduced.unpersist()
+        batches.unpersist()
 
     def merge(self, rows: DataFrame, batch_id: str) -> bool:
         """Apply one batch; returns False when it was already applied."""
@@ -95,13 +95,14 @@ class KeyedStore:
 
         ``exclude`` leaves out batches (by id) that are not in the base.
         """
-        paths, covered = self._newest_base()
+        base, covered = self._newest_base()
         skip = covered | set(exclude or [])
-        paths += [self._batch_path(b) for b in self.committed() if b not in skip]
-        if not paths:
+        later = [self._batch_path(b) for b in self.committed() if b not in skip]
+        if not base + later:
             return self.spark.createDataFrame([], self.schema)
-        frames = self.spark.read.schema(self.schema).parquet(*paths)
-        return latest_per_key(frames, self.keys, self.order)
+        frames = self.spark.read.schema(self.schema).parquet(*base, *later)
+        # A base alone has one row per key already.
+        return latest_per_key(frames, self.keys, self.order) if later else frames
 
     def compact(self, before: str | None = None, least: int = 1) -> None:
         """Fold the committed batches with ids below ``before`` into a new base version (old files stay).
