@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom.schema import FEED_SCHEMA
 from riskloom.session import run_dir
+from riskloom.sources import feed
 from riskloom.sources.keyed_store import KeyedStore
 
 
@@ -24,6 +25,15 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_latest_records_are_found_without_sorting(spark):
+    rows = records(spark, (1, 0, "employed", "S01", "ongoing"), (1, 5, " Self-Employed", "s50 ", "REPAID"),
+                   (2, 0, "unemployed", "S07", "defaulted"), (2, 1, None, "S51", "unknown"))
+    current = feed.current_applications(rows).drop("applicant_note")
+    assert "Sort" not in plan(current)
+    found = current.orderBy("applicant_id").select("employment_status", "state_code", "actual_outcome").collect()
+    assert [tuple(r) for r in found] == [("self_employed", "S50", "repaid"), (None, None, None)]
+
+
 def test_a_compacted_store_is_read_without_a_shuffle(spark):
     """Two records of applicant 1 in one batch, and a later batch: one row per applicant remains."""
     store = KeyedStore(spark, run_dir(spark, "store"), ["applicant_id"], "received_at", FEED_SCHEMA)
