@@ -80,14 +80,17 @@ def calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(data: LoanData) -> DataFrame:
     """``number, feature, month, n, missing_share, shift``; ``number`` is the feature's place in the canonical order."""
-    rows = data.current.withColumn("applied_month", month(F.col("applied_at")))
-    values = F.array(*[F.struct(F.lit(i).alias("number"), F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"))
-                       for i, f in enumerate(FEATURES)])
-    rows = stored(with_features(rows, ["applied_month"]).select(F.col("applied_month").alias("month"), F.inline(values)))
-    shares = rows.groupBy("number", "feature", "month").agg(
-        F.count("*").alias("n"), F.avg(F.col("value").isNull().cast("double")).alias("missing_share"))
+    rows = with_features(data.current.withColumn("applied_month", month(F.col("applied_at"))), ["applied_month"]) \
+        .withColumnRenamed("applied_month", "month")
+    each = lambda name, value: F.inline(F.array(*[
+        F.struct(F.lit(i).alias("number"), F.lit(f).alias("feature"), value(f).alias(name)) for i, f in enumerate(FEATURES)]))
+    # One row per month.
+    months = stored(rows.groupBy("month").agg(
+        F.count("*").alias("n"), *[F.avg(F.col(f).isNull().cast("double")).alias(f) for f in FEATURES]))
+    shares = months.select("month", "n", each("missing_share", F.col))
     first = shares.groupBy("number").agg(F.min("month").alias("first_period"))
-    shifts = largest_shift(rows, ["number"], "month", "value", first)
+    values = rows.select("month", each("value", lambda f: F.col(f).cast("double")))
+    shifts = largest_shift(values, ["number"], "month", "value", first)
     return shares.join(F.broadcast(shifts), ["number", "month"], "left")
 
 

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators import calibration
+from riskloom.operators import calibration, ranking
 from riskloom.operators.drift import largest_shift
 from riskloom.plans import monitoring
 from riskloom.plans.context import LoanData
@@ -79,6 +79,19 @@ def test_shift_with_ties_and_infinities(spark):
     assert got == pytest.approx(want)
 
 
+def test_the_first_periods_values_are_not_repeated_for_the_others(spark, monkeypatch):
+    """What is put in order grows with the distinct values, not with first period's values times periods."""
+    rows = [(1, m, float(7 * v + m)) for m in range(6) for v in range(50)]
+    df = spark.createDataFrame(rows, "model_id long, month int, value double")
+    first = df.groupBy("model_id").agg(F.min("month").alias("first_period"))
+    ordered, stored = [], ranking.stored
+    monkeypatch.setattr(ranking, "stored", lambda part: ordered.append(part.count()) or stored(part))
+    got = {r["month"]: r["shift"] for r in largest_shift(df, ["model_id"], "month", "value", first).collect()}
+    of = lambda month: [v for _, m, v in rows if m == month]
+    assert got == pytest.approx({m: brute_shift(of(m), of(0)) for m in range(6)})
+    assert ordered == [len(rows)]
+
+
 def test_deciles_differ_by_one_row_at_most(spark):
     rng = random.Random(3)
     rows = [(m, i, rng.choice([0.1, 0.1 + 1e-12, 0.2, rng.random()])) for m, n in ((1, 47), (2, 3), (3, 10)) for i in range(n)]
